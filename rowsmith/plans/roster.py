@@ -36,6 +36,7 @@ from rowsmith.operators.joins import (
 )
 from rowsmith.operators.sampling import stratified_sample
 from rowsmith.operators.sizing import broadcast_if_small
+from rowsmith.operators.udf import flat_map_rows
 from rowsmith.sources import ParquetTables
 
 RATE_CARD_PAYLOAD = ("Basepayment",)
@@ -297,6 +298,25 @@ def phone_share_groups(players: DataFrame) -> DataFrame:
     )
 
 
+# Output of ``player_name_tokens``: one row per white-space separated token of a player's name.
+NAME_TOKEN_SCHEMA = "phone string, category string, position int, token string"
+
+
+def name_tokens(row: dict):
+    """Per-row helper: the tokens of a player's name with their positions; none for a null name."""
+    name = row["name"]
+    if name is None:
+        return
+    for position, token in enumerate(name.split()):
+        yield (row["phone"], row["category"], position, token)
+
+
+def player_name_tokens(players: DataFrame) -> DataFrame:
+    """``name_tokens`` applied to every player through the row-function hook ``flat_map_rows``:
+    zero rows for a null or blank name, one per token otherwise."""
+    return flat_map_rows(players.select("name", "phone", "category"), name_tokens, NAME_TOKEN_SCHEMA)
+
+
 # ---------------------------------------------------------------- phone directory lookups
 
 
@@ -491,6 +511,10 @@ def run_phone_share_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return phone_share_groups(_t(spark, tables_dir)("players"))
 
 
+def run_flat_map_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return player_name_tokens(_t(spark, tables_dir)("players"))
+
+
 def run_phones_without_team(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
     return phones_without_team(t("players"), t("player_teams"))

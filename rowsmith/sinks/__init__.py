@@ -68,12 +68,13 @@ def write_text_files(
     df = lines.select(F.col(line_col).alias("value"))
     if single_file:
         df = df.repartition(1)
+    spark = spark_of(lines)
     staging = f"{out_dir}/_staging-{uuid.uuid4().hex[:12]}"
-    df.write.mode("errorifexists").text(staging)
     try:
-        return _publish(spark_of(lines), _part_files(spark_of(lines), staging), out_dir, prefix, suffix)
+        df.write.mode("errorifexists").text(staging)
+        return _publish(spark, _part_files(spark, staging), out_dir, prefix, suffix)
     finally:
-        _drop_staging(spark_of(lines), staging)
+        _drop_staging(spark, staging)
 
 
 def write_text_groups(
@@ -88,14 +89,8 @@ def write_text_groups(
     """
     spark = spark_of(rows)
     staging = f"{out_dir}/_staging-{uuid.uuid4().hex[:12]}"
-    (
-        rows.select(F.col(group_col), F.col(line_col).alias("value"))
-        .repartition(F.col(group_col))
-        .write.mode("errorifexists")
-        .partitionBy(group_col)
-        .text(staging)
-    )
     try:
+        _write_groups(rows, group_col, line_col, staging)
         written = {}
         for group, prefix in prefixes.items():
             parts = _part_files(spark, f"{staging}/{group_col}={group}")
@@ -107,6 +102,16 @@ def write_text_groups(
         _drop_staging(spark, staging)
 
 
+def _write_groups(rows: DataFrame, group_col: str, line_col: str, staging: str) -> None:
+    (
+        rows.select(F.col(group_col), F.col(line_col).alias("value"))
+        .repartition(F.col(group_col))
+        .write.mode("errorifexists")
+        .partitionBy(group_col)
+        .text(staging)
+    )
+
+
 def read_text_files(spark: SparkSession, out_dir: str, prefix: str, suffix: str = ".csv") -> DataFrame:
     """Read back the lines written under a prefix, as column ``line``."""
     return spark.read.text(f"{out_dir}/{prefix}-*-of-*{suffix}").withColumnRenamed("value", "line")
@@ -162,7 +167,15 @@ def replace_table_contents(df: DataFrame, table: str) -> str:
     return target
 
 
+def create_parquet_table(df: DataFrame, table: str, location: str) -> None:
+    """Write ``df`` as Parquet at ``location`` and register it as catalog table ``table``."""
+    spark = spark_of(df)
+    df.write.mode("errorifexists").parquet(location)
+    spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{location}'")
+
+
 __all__ = [
+    "create_parquet_table",
     "append_by_name",
     "read_text_files",
     "replace_table_contents",

@@ -94,9 +94,29 @@ def utc_hour_start(ts: Column | str) -> Column:
     return F.timestamp_micros(F.floor(F.unix_micros(_col(ts)) / _MICROS_PER_HOUR) * _MICROS_PER_HOUR)
 
 
+# Unicode full case-folding mappings that lower-casing alone misses (sharp s, long s, final
+# sigma and the Latin ligatures), applied after ``lower``.
+CASE_FOLD_EXTRAS = {
+    "ß": "ss",
+    "ſ": "s",
+    "ς": "σ",
+    "ﬀ": "ff",
+    "ﬁ": "fi",
+    "ﬂ": "fl",
+    "ﬃ": "ffi",
+    "ﬄ": "ffl",
+    "ﬅ": "st",
+    "ﬆ": "st",
+}
+
+
 def fold_case(c: Column | str) -> Column:
-    """Unicode case folding, approximated as lower(upper(x)) so that e.g. 'ß' and 'SS' fold alike."""
-    return F.lower(F.upper(_col(c)))
+    """Unicode case folding: ``lower`` plus the full-folding expansions in ``CASE_FOLD_EXTRAS``,
+    so that 'STRASSE', 'Straße' and 'strasse' fold alike."""
+    folded = F.lower(_col(c))
+    for src, dst in CASE_FOLD_EXTRAS.items():
+        folded = F.replace(folded, F.lit(src), F.lit(dst))
+    return folded
 
 
 def normalize_name(c: Column | str) -> Column:

@@ -13,8 +13,9 @@ Algorithm: min-label propagation with pointer jumping. Every round
 until no label changes. Each step is a join plus a ``min`` aggregate, so every round is a few
 shuffles with partial aggregation. A link shared by a third of all nodes is a hot join key on the
 edge side only; adaptive skew-join handling splits it, and its ``min`` is combined map-side.
-Labels are checkpointed to the shared checkpoint folder every round, which cuts the lineage and
-lets a round restart from the last checkpoint when executors are lost.
+Each round's labels are written as Parquet to the shared work folder and read back, which cuts
+the lineage (a lost executor costs at most the current round) and, unlike ``checkpoint()``,
+computes the round once. A round's folder is removed once the next round is written.
 """
 
 from __future__ import annotations
@@ -22,7 +23,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowsmith.session import shared_dir
+from rowsmith.session import new_work_dir
+from rowsmith.sinks.batches import remove_folder
 
 MAX_ROUNDS = 60
 
@@ -33,12 +35,22 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
     ``nodes`` has a string column ``node`` (distinct); ``edges`` has string columns ``node`` and
     ``link``. Nodes without edges are their own component. Raises if the labels have not settled
     after ``max_rounds`` rounds.
+
+    Only links that join two or more nodes can connect anything, so the others are dropped before
+    iterating (for person names or billing numbers that is most of them), and only nodes on the
+    remaining links take part in the rounds; every other node is a component of its own.
     """
     spark = nodes.sparkSession
-    shared_dir(spark)
-    e = edges.select(F.col("node").cast("string"), F.col("link").cast("string")).distinct().checkpoint()
-    labels = nodes.select(F.col("node").cast("string"), F.col("node").cast("string").alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    work = new_work_dir(spark, "components")
+    edges.select(F.col("node").cast("string"), F.col("link").cast("string")).distinct().write.parquet(f"{work}/all-edges")
+    every = spark.read.parquet(f"{work}/all-edges")
+    shared = every.groupBy("link").agg(F.count(F.lit(1)).alias("degree")).where(F.col("degree") >= 2).select("link")
+    every.join(shared, "link").write.parquet(f"{work}/edges")
+    remove_folder(spark, f"{work}/all-edges")
+    e = spark.read.parquet(f"{work}/edges")
+    e.select("node").distinct().select("node", F.col("node").alias("label")).write.parquet(f"{work}/round-0")
+    labels = spark.read.parquet(f"{work}/round-0")
+    for round_no in range(1, max_rounds + 1):
         link_label = e.join(labels, "node").groupBy("link").agg(F.min("label").alias("ll"))
         via_links = e.join(link_label, "link").groupBy("node").agg(F.min("ll").alias("nl"))
         stepped = labels.join(via_links, "node", "left").select(
@@ -48,11 +60,15 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
         jumped = stepped.join(target, stepped["label"] == target["t_node"], "left").select(
             "node",
             F.least(F.col("label"), F.coalesce(F.col("t_label"), F.col("label"))).alias("label"),
-            "old",
+            (F.col("label") != F.col("old")).alias("changed"),
         )
-        new_labels = jumped.select("node", "label", (F.col("label") != F.col("old")).alias("changed")).checkpoint()
-        changed = new_labels.where("changed").limit(1).count()
-        labels = new_labels.select("node", "label")
-        if changed == 0:
-            return labels.withColumnRenamed("label", "component")
+        jumped.write.parquet(f"{work}/round-{round_no}")
+        written = spark.read.parquet(f"{work}/round-{round_no}")
+        remove_folder(spark, f"{work}/round-{round_no - 1}")
+        labels = written.select("node", "label")
+        if written.where("changed").limit(1).count() == 0:
+            remove_folder(spark, f"{work}/edges")
+            return nodes.select(F.col("node").cast("string")).join(labels, "node", "left").select(
+                "node", F.coalesce(F.col("label"), F.col("node")).alias("component")
+            )
     raise RuntimeError(f"components did not settle within {max_rounds} rounds")

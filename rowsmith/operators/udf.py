@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,22 +55,23 @@ def apply_cogrouped(
     key: str,
     left_value: str,
     right_value: str,
-    fn: Callable[[object, pd.DataFrame, pd.DataFrame], pd.DataFrame],
+    fn: Callable[[object, pa.Table, pa.Table], pa.Table],
     schema: T.StructType | str,
 ) -> DataFrame:
     """Apply ``fn(key, left_values, right_values)`` to every key of either input.
 
-    Each side of a key arrives as a pandas frame of ``(value, n)``: every distinct value with its
-    multiplicity (``numpy.repeat`` restores the raw bag). Handing over the compact bag rather than
-    raw rows bounds a group by its distinct values, so a key holding a third of a table does not
-    have to fit in one Python worker. A side without values gives an empty frame. ``fn`` returns
-    a pandas frame with zero or more rows of ``schema``.
+    Each side of a key arrives as an Arrow table ``(value, n)``: every distinct value with its
+    multiplicity (``pyarrow.compute.repeat``-style expansion restores the raw bag). Handing
+    over the compact bag rather than raw rows bounds a group by its distinct values, so a key
+    holding a third of a table does not have to fit in one Python worker. A side without values
+    gives an empty table. ``fn`` returns an Arrow table with zero or more rows of ``schema``.
+    Groups travel as Arrow batches with no pandas conversion per group.
     """
     lb = value_bag(left, key, left_value).withColumnRenamed("v", "value")
     rb = value_bag(right, key, right_value).withColumnRenamed("v", "value")
 
-    def run(key_tuple, lpdf: pd.DataFrame, rpdf: pd.DataFrame) -> pd.DataFrame:
-        return fn(key_tuple[0], lpdf[["value", "n"]], rpdf[["value", "n"]])
+    def run(key_tuple, ltab: pa.Table, rtab: pa.Table) -> pa.Table:
+        return fn(key_tuple[0].as_py(), ltab.select(["value", "n"]), rtab.select(["value", "n"]))
 
     ship_library(left.sparkSession)
-    return lb.groupBy("key").cogroup(rb.groupBy("key")).applyInPandas(run, schema)
+    return lb.groupBy("key").cogroup(rb.groupBy("key")).applyInArrow(run, schema)

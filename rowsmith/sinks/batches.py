@@ -38,6 +38,12 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder this job created earlier in the same run (never an input)."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
+
+
 def move_parts(spark: SparkSession, staged: str, target_dir: str, tag: str) -> int:
     """Move the ``part-*`` files of ``staged`` into ``target_dir`` as ``part-<tag>-...``."""
     fs, p = _fs(spark, staged)

@@ -27,12 +27,13 @@ LINE_KEY = ("source_file", "line_no")
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per ``(source_file, line_no)`` with ``copies`` = its number of rows."""
-    return lines.groupBy(*LINE_KEY).agg(
-        F.first("value").alias("value"),
-        F.first("landed_at").alias("landed_at"),
-        F.count(F.lit(1)).alias("copies"),
-    )
+    """One row per ``(source_file, line_no)`` with ``copies`` = its number of rows.
+
+    Rows sharing a line key are copies of one line, so grouping by all four columns gives one
+    row per line while keeping the aggregate hash-based (only a count in its buffer); picking
+    the text with ``first`` would force a sort-based aggregate.
+    """
+    return lines.groupBy(*LINE_KEY, "value", "landed_at").agg(F.count(F.lit(1)).alias("copies"))
 
 
 def data_lines(lines: DataFrame) -> DataFrame:

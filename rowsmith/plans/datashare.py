@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from rowsmith.functions.text import HEADER_FIRST_FIELD, field, with_line_parts
 from rowsmith.functions.values import fail_unless, strict_amount, strict_date, utc_date
 from rowsmith.operators.components import connected_components
+from rowsmith.operators.projections import stamp_constant
 from rowsmith.sources import ParquetTables
 
 LINE_KEY = ("source_file", "line_no")
@@ -323,3 +324,15 @@ def run_lob_btn_cardinality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_datashare_latest_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latest_records(_t(spark, tables_dir)("datashare_records"))
+
+
+def stamped_data_lines(lines: DataFrame, ingestion_date: str = "03-19-2020") -> DataFrame:
+    """Fields 1-3 of every well-formed line (repeats kept) stamped with an ingestion date; lines
+    with fewer than three fields are left out rather than failing."""
+    parts = with_line_parts(lines).where("well_formed")
+    cols = parts.select(F.col("id").alias("VGT_Datashare_ID"), F.col("lob").alias("LOB"), F.col("btn").alias("BTN"))
+    return stamp_constant(cols, "IngestionDate", ingestion_date).select("IngestionDate", "VGT_Datashare_ID", "LOB", "BTN")
+
+
+def run_stamp_constant(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stamped_data_lines(_t(spark, tables_dir)("datashare_lines"))

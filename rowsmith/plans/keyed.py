@@ -217,3 +217,9 @@ def run_approx_score_quantiles(spark: SparkSession, tables_dir: str) -> DataFram
 def run_apply_cogrouped(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
     return cogrouped_key_summary(t("kv_names"), t("kv_scores"))
+
+
+def run_format_cogroup_line(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cogroup of the two keyed lists formatted as comma-terminated lines."""
+    t = _t(spark, tables_dir)
+    return cogroup_lines(t("kv_names"), t("kv_scores"))

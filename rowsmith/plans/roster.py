@@ -25,6 +25,7 @@ from rowsmith.functions.values import (
     normalize_name,
     plain_integer_text,
 )
+from rowsmith.functions.text import format_delimited_line
 from rowsmith.operators.components import connected_components
 from rowsmith.operators.joins import (
     join_lines,
@@ -34,10 +35,11 @@ from rowsmith.operators.joins import (
     lookup_status,
     team_rows_by_key,
 )
+from rowsmith.operators.projections import key_by, project_fields
 from rowsmith.operators.sampling import stratified_sample
 from rowsmith.operators.sizing import broadcast_if_small
 from rowsmith.operators.udf import flat_map_rows
-from rowsmith.sources import ParquetTables
+from rowsmith.sources import ParquetTables, scan_table
 
 RATE_CARD_PAYLOAD = ("Basepayment",)
 PLAYER_PAYLOAD = ("name", "age", "phone")
@@ -538,3 +540,23 @@ def run_team_player_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
     return team_player_counts(t("players"), t("player_teams"))
 
+
+
+def run_scan_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every row and column of the roster."""
+    return scan_table(spark, f"{tables_dir}/players.parquet")
+
+
+def run_project_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The roster's name, age and phone as strings."""
+    return project_fields(_t(spark, tables_dir)("players"), ["name", "age", "phone"])
+
+
+def run_key_by(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Players keyed by category with ``name, age, phone`` as one payload string."""
+    return key_by(_t(spark, tables_dir)("players"), "category", PLAYER_PAYLOAD)
+
+
+def run_format_delimited_line(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each roster row as one ``name, age, phone, category`` line (null printed ``null``)."""
+    return _t(spark, tables_dir)("players").select(format_delimited_line("name", "age", "phone", "category").alias("line"))

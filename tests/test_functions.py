@@ -7,8 +7,12 @@ import decimal
 import itertools
 import re
 
+from helpers import fails
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from rowsmith.operators.projections import key_by, project_fields, stamp_constant
+from rowsmith.sources import inline_keyed_source
 from rowsmith.functions import (
     age_value,
     fold_case,
@@ -126,3 +130,18 @@ def test_jvm_split_helper_is_java_like():
     assert jvm_split("a,b,,") == ["a", "b"]
     assert jvm_split(",,555") == ["", "", "555"]
     assert re.split(",", "a,,b") == jvm_split("a,,b")
+
+
+def test_inline_keyed_source_keeps_repeats(spark):
+    # Literal pairs made up for the test.
+    df = inline_keyed_source(spark, [("key1", 2), ("key1", 2), ("key2", 12)], T.IntegerType())
+    assert sorted(tuple(r) for r in df.collect()) == [("key1", 2), ("key1", 2), ("key2", 12)]
+
+
+def test_key_by_and_stamp(spark):
+    df = spark.createDataFrame([("Ann", None, "1", "A"), ("Bo", "3", "2", None)], "name string, age string, phone string, category string")
+    keyed = key_by(df.where("category IS NOT NULL"), "category", ["name", "age", "phone"])
+    assert [tuple(r) for r in keyed.collect()] == [("A", "Ann, null, 1")]
+    fails(lambda: key_by(df, "category", ["name"]).collect(), "null category")
+    assert project_fields(df, ["phone", "name"]).columns == ["phone", "name"]
+    assert {r.d for r in stamp_constant(df, "d", "03-19-2020").collect()} == {"03-19-2020"}

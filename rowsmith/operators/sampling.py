@@ -2,10 +2,11 @@
 
 Each row gets a uniform number ``u`` in [0, 1) from a seeded hash of its own values, so the
 sample is the same however the input is partitioned or re-read after a lost executor, and a
-different seed gives a different sample. A row is kept when ``u < fraction``; each stratum also
-keeps its row(s) with the smallest ``u``, which is already in the sample unless the stratum
-would otherwise be empty. The per-stratum minimum is a partial aggregate (one row per stratum),
-so a stratum holding a third of the rows is no harder than a small one.
+different seed gives a different sample. A row is kept when ``u < fraction``. Each stratum's row
+with the smallest ``u`` is found with a partial ``min_by`` aggregate (one row per stratum) and
+added only when its ``u`` is not below the fraction, i.e. when the stratum would otherwise be
+empty. No join and no shuffle of the rows themselves: a stratum holding a third of the input
+costs the same as a small one.
 """
 
 from __future__ import annotations
@@ -26,7 +27,11 @@ def stratified_sample(df: DataFrame, stratum: str, fraction: float, seed: int) -
     """About ``fraction`` of each stratum's rows, at least one per stratum; columns unchanged."""
     if not 0.0 < fraction <= 1.0:
         raise ValueError("fraction must be in (0, 1]")
+    columns = df.columns
     with_u = df.withColumn("_u", uniform_from_row(df, seed))
-    mins = with_u.groupBy(F.col(stratum).alias("_s")).agg(F.min("_u").alias("_m"))
-    joined = with_u.join(mins, with_u[stratum].eqNullSafe(mins["_s"]), "inner")
-    return joined.where((F.col("_u") < fraction) | (F.col("_u") == F.col("_m"))).select(*df.columns)
+    drawn = with_u.where(F.col("_u") < fraction).select(*columns)
+    smallest = with_u.groupBy(F.col(stratum).alias("_s")).agg(
+        F.min("_u").alias("_m"), F.min_by(F.struct(*[F.col(c) for c in columns]), F.col("_u")).alias("_row")
+    )
+    fallback = smallest.where(F.col("_m") >= fraction).select(*[F.col(f"_row.{c}").alias(c) for c in columns])
+    return drawn.unionByName(fallback)

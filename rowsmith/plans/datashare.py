@@ -27,19 +27,20 @@ from rowsmith.sources import ParquetTables
 LINE_KEY = ("source_file", "line_no")
 
 
-def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per ``(source_file, line_no)`` with ``copies`` = its number of rows.
+def distinct_lines(lines: DataFrame, carry: tuple[str, ...] = ("value", "landed_at")) -> DataFrame:
+    """One row per ``(source_file, line_no)`` with the ``carry`` columns and ``copies``.
 
-    Rows sharing a line key are copies of one line, so grouping by all four columns gives one
-    row per line while keeping the aggregate hash-based (only a count in its buffer); picking
-    the text with ``first`` would force a sort-based aggregate.
+    Rows sharing a line key are copies of one line, so grouping by the carried columns too gives
+    one row per line while keeping the aggregate hash-based (only a count in its buffer); picking
+    the text with ``first`` would force a sort-based aggregate. Carry only what the report reads,
+    so the scan stays pruned to those columns.
     """
-    return lines.groupBy(*LINE_KEY, "value", "landed_at").agg(F.count(F.lit(1)).alias("copies"))
+    return lines.groupBy(*LINE_KEY, *carry).agg(F.count(F.lit(1)).alias("copies"))
 
 
-def data_lines(lines: DataFrame) -> DataFrame:
-    """Distinct data lines with their fields: id, lob, btn, plus ``fields``."""
-    return with_line_parts(distinct_lines(lines)).where("data")
+def data_lines(lines: DataFrame, carry: tuple[str, ...] = ("value",)) -> DataFrame:
+    """Distinct data lines with their fields: id, lob, btn, plus ``fields`` and ``carry``."""
+    return with_line_parts(distinct_lines(lines, carry)).where("data")
 
 
 def split_lines_to_columns(lines: DataFrame) -> DataFrame:
@@ -117,7 +118,7 @@ def ingest_file_reconciliation(lines: DataFrame) -> DataFrame:
 
 def daily_landing_counts(lines: DataFrame) -> DataFrame:
     """Per UTC landing day: distinct lines, distinct files and raw rows."""
-    d = distinct_lines(lines).withColumn("landed_date", utc_date("landed_at"))
+    d = distinct_lines(lines, ("landed_at",)).withColumn("landed_date", utc_date("landed_at"))
     return d.groupBy("landed_date").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_distinct("source_file").alias("files"),
@@ -139,7 +140,7 @@ def repeated_line_values(lines: DataFrame) -> DataFrame:
 
 def late_line_report(lines: DataFrame, max_lag: int = 7) -> DataFrame:
     """Data lines that landed more than ``max_lag`` days after their activity date."""
-    d = data_lines(lines).withColumn("activity_date", strict_date(field("fields", 4)))
+    d = data_lines(lines, ("value", "landed_at")).withColumn("activity_date", strict_date(field("fields", 4)))
     lag = F.datediff(utc_date("landed_at"), F.col("activity_date"))
     return d.where(F.col("activity_date").isNotNull()).select(
         "source_file", "line_no", "id", "activity_date", "landed_at", lag.cast("int").alias("lag_days")

@@ -67,7 +67,7 @@ def test_first_arrival_and_hourly_counts(spark, landing, scratch):
     state = f"{scratch}/state"
     run(streams.start_first_arrival_ids(stream(spark, folder), state))
     run(streams.start_lob_hourly_counts(stream(spark, folder), state))
-    d = datashare.data_lines(lines)
+    d = datashare.data_lines(lines, ("value", "landed_at"))
     first = d.groupBy("id").agg(F.min(F.struct("landed_at", "source_file", "line_no", "lob", "btn")).alias("f")).select(
         "id", "f.source_file", "f.line_no", "f.landed_at", "f.lob", "f.btn"
     )

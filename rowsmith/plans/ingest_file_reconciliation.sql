@@ -10,5 +10,5 @@ SELECT l.source_file, any_value(r.rows) AS rows, count(*) AS lines,
        count(*) FILTER (WHERE value = '') AS blanks,
        count(*) FILTER (WHERE len(f) < 3 AND value <> '') AS short,
        count(*) FILTER (WHERE len(f) >= 3 AND f[1] <> 'VGT_Datashare_ID') AS data,
-       min(landed_at) AS first_landed, max(landed_at) AS last_landed
+       timezone('UTC', min(landed_at)) AS first_landed, timezone('UTC', max(landed_at)) AS last_landed
 FROM l JOIN r USING (source_file) GROUP BY l.source_file

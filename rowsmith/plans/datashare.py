@@ -147,6 +147,24 @@ def late_line_report(lines: DataFrame, max_lag: int = 7) -> DataFrame:
     ).where(F.col("lag_days") > max_lag)
 
 
+def file_landing_lag(lines: DataFrame, max_lag: int = 7) -> DataFrame:
+    """Per landed file: data lines with a readable activity date, the min, mean and max days
+    from activity to landing (UTC), and how many landed more than ``max_lag`` days late.
+
+    A delivery-SLA view of the same lag the late-line report lists line by line.
+    """
+    d = data_lines(lines, ("value", "landed_at")).withColumn("activity_date", strict_date(field("fields", 4)))
+    lag = F.datediff(utc_date("landed_at"), F.col("activity_date"))
+    dated = d.where(F.col("activity_date").isNotNull()).select("source_file", lag.alias("lag"))
+    return dated.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("dated_lines"),
+        F.min("lag").cast("int").alias("min_lag_days"),
+        F.avg("lag").alias("mean_lag_days"),
+        F.max("lag").cast("int").alias("max_lag_days"),
+        F.count(F.when(F.col("lag") > max_lag, 1)).alias("late_lines"),
+    )
+
+
 # HLL sketch size (log2 of buckets): about 0.8 % standard error; small sets are counted exactly.
 HLL_LG_K = 14
 
@@ -297,6 +315,10 @@ def run_late_line_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return late_line_report(_t(spark, tables_dir)("datashare_lines"))
 
 
+def run_file_landing_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return file_landing_lag(_t(spark, tables_dir)("datashare_lines"))
+
+
 def run_approx_distinct_btn_by_lob(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx_distinct_btn_by_lob(_t(spark, tables_dir)("datashare_lines"))
 

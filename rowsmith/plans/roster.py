@@ -169,6 +169,26 @@ def category_key_variants(payment_categories: DataFrame, players: DataFrame) ->
     )
 
 
+def category_variant_recovery(payment_categories: DataFrame, players: DataFrame) -> DataFrame:
+    """Per normalized rate-card code: players the exact join matches, players it loses only to a
+    case, blank or punctuation variant of the code, and those variant codes.
+
+    Sizes the data-quality gap of the strict category join. Players are counted per raw code
+    first (a partial aggregate), so only one row per distinct code meets the rate card.
+    """
+    counts = _category_counts(players)
+    card = payment_categories.select(normalize_code("Category").alias("norm"), F.col("Category").alias("code")).distinct()
+    exact_codes = card.select(F.col("code").alias("category"), F.lit(True).alias("exact"))
+    per_code = counts.join(broadcast_if_small(exact_codes), "category", "left").withColumn("norm", normalize_code("category"))
+    known = broadcast_if_small(card.select("norm").distinct())
+    matched = per_code.join(known, "norm", "inner")
+    return matched.groupBy("norm").agg(
+        F.coalesce(F.sum(F.when(F.col("exact"), F.col("players"))), F.lit(0)).alias("exact_players"),
+        F.coalesce(F.sum(F.when(F.col("exact").isNull(), F.col("players"))), F.lit(0)).alias("variant_players"),
+        F.sort_array(F.collect_list(F.when(F.col("exact").isNull(), F.col("category")))).alias("variant_codes"),
+    ).withColumnRenamed("norm", "code")
+
+
 def basepayment_parse_report(payment_categories: DataFrame) -> DataFrame:
     """Each rate-card row with ``plain`` (digits only) and its lenient ``amount`` (decimal(14,2))."""
     return payment_categories.select(
@@ -472,6 +492,11 @@ def run_category_key_variants(spark: SparkSession, tables_dir: str) -> DataFrame
     return category_key_variants(t("payment_categories"), t("players"))
 
 
+def run_category_variant_recovery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return category_variant_recovery(t("payment_categories"), t("players"))
+
+
 def run_basepayment_parse_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return basepayment_parse_report(_t(spark, tables_dir)("payment_categories"))
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from rowsmith.functions import field, strict_amount, strict_date, utc_hour_start
 from rowsmith.plans import datashare, ingest
 from rowsmith.sinks import create_parquet_table
+from rowsmith.sinks import batches
 from rowsmith.sinks.batches import publish_once, read_published
 from rowsmith.sources import ParquetTables
 from rowsmith.streaming import datashare as streams
@@ -121,3 +122,29 @@ def test_watermarked_counts_write_finished_windows(spark, landing, scratch):
     got = spark.read.schema("window_start timestamp, lob string, lines bigint").parquet(out)
     assert got.count() >= 0
     assert got.groupBy("window_start", "lob").count().where("count > 1").count() == 0
+
+
+def test_publish_recovers_from_a_crash_between_moves(spark, scratch, monkeypatch):
+
+    df = spark.createDataFrame([(i,) for i in range(6)], "x int").repartition(3)
+    real_move = batches.move_parts
+    calls = {"n": 0}
+
+    def move_one_then_crash(spark_, staged, target_dir, tag):
+        fs, p = batches._fs(spark_, staged)
+        first = sorted(s.getPath().getName() for s in fs.listStatus(p) if s.getPath().getName().startswith("part-"))[0]
+        jvm = spark_.sparkContext._jvm
+        fs.mkdirs(jvm.org.apache.hadoop.fs.Path(target_dir))
+        fs.rename(jvm.org.apache.hadoop.fs.Path(f"{staged}/{first}"), jvm.org.apache.hadoop.fs.Path(f"{target_dir}/part-{tag}-{first[5:]}"))
+        calls["n"] += 1
+        raise RuntimeError("stopped while publishing")
+
+    monkeypatch.setattr(batches, "move_parts", move_one_then_crash)
+    with pytest.raises(RuntimeError):
+        batches.publish_once(df, f"{scratch}/state", "b000000000001", f"{scratch}/out")
+    monkeypatch.setattr(batches, "move_parts", real_move)
+    assert 0 < read_published(spark, f"{scratch}/out", "x int").count() < 6
+    batches.publish_once(df, f"{scratch}/state", "b000000000001", f"{scratch}/out")
+    batches.publish_once(df, f"{scratch}/state", "b000000000001", f"{scratch}/out")
+    assert bag(read_published(spark, f"{scratch}/out", "x int"), "x") == Counter({i: 1 for i in range(6)})
+    assert calls["n"] == 1

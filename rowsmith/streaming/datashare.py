@@ -197,6 +197,8 @@ def start_text_ingest(
     lines = stream.dropDuplicates(LINE_KEY)
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        if batch.limit(1).count() == 0:
+            return
         classified = classify(batch, ingestion_date).persist()
         try:
             tag = f"b{batch_id:012d}"
@@ -239,6 +241,8 @@ def start_upsert_records(
     winners = d.groupBy("id").agg(F.max(F.struct("landed_at", "source_file", "line_no", "lob", "btn")).alias("w"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
+        if batch.limit(1).count() == 0:
+            return
         changed = batch.select("id", F.col("w.lob").alias("lob"), F.col("w.btn").alias("btn"))
         merged = _merge_winners(spark.read.table(target_table), changed, run_date)
         replace_table_contents(merged, target_table)

@@ -13,9 +13,13 @@ Algorithm: min-label propagation with pointer jumping. Every round
 until no label changes. Each step is a join plus a ``min`` aggregate, so every round is a few
 shuffles with partial aggregation. A link shared by a third of all nodes is a hot join key on the
 edge side only; adaptive skew-join handling splits it, and its ``min`` is combined map-side.
-Each round's labels are written as Parquet to the shared work folder and read back, which cuts
-the lineage (a lost executor costs at most the current round) and, unlike ``checkpoint()``,
-computes the round once. A round's folder is removed once the next round is written.
+The edges are written once to the shared work folder as two bucketed tables, one bucketed by
+node and one by link, with as many buckets as shuffle partitions. Each round's labels are
+written the same way, bucketed by node. Joins between them then need no exchange on the edge
+side: a round shuffles only per-node and per-link labels, never the edge set, which is by far
+the largest input. Writing each round also cuts the lineage (a lost executor costs at most the
+current round) and, unlike ``checkpoint()``, computes the round once. A round's files are
+removed once the next round is written.
 """
 
 from __future__ import annotations
@@ -42,33 +46,57 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
     """
     spark = nodes.sparkSession
     work = new_work_dir(spark, "components")
+    tag = work.rsplit("-", 1)[-1]
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def table_of(name: str) -> str:
+        return f"components_{tag}_{name.replace('-', '_')}"
+
+    def bucketed(df: DataFrame, column: str, name: str) -> DataFrame:
+        df.repartition(buckets, column).write.bucketBy(buckets, column).sortBy(column).option(
+            "path", f"{work}/{name}"
+        ).saveAsTable(table_of(name))
+        return spark.read.table(table_of(name))
+
+    def drop(name: str, keep_files: bool = False) -> None:
+        spark.sql(f"DROP TABLE IF EXISTS {table_of(name)}")
+        if not keep_files:
+            remove_folder(spark, f"{work}/{name}")
+
     edges.select(F.col("node").cast("string"), F.col("link").cast("string")).distinct().write.parquet(f"{work}/all-edges")
     every = spark.read.parquet(f"{work}/all-edges")
     shared = every.groupBy("link").agg(F.count(F.lit(1)).alias("degree")).where(F.col("degree") >= 2).select("link")
-    every.join(shared, "link").write.parquet(f"{work}/edges")
+    by_node = bucketed(every.join(shared, "link"), "node", "edges-by-node")
+    by_link = bucketed(by_node, "link", "edges-by-link")
     remove_folder(spark, f"{work}/all-edges")
-    e = spark.read.parquet(f"{work}/edges")
-    e.select("node").distinct().select("node", F.col("node").alias("label")).write.parquet(f"{work}/round-0")
-    labels = spark.read.parquet(f"{work}/round-0")
-    for round_no in range(1, max_rounds + 1):
-        link_label = e.join(labels, "node").groupBy("link").agg(F.min("label").alias("ll"))
-        via_links = e.join(link_label, "link").groupBy("node").agg(F.min("ll").alias("nl"))
-        stepped = labels.join(via_links, "node", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label"), F.col("label").alias("old")
-        )
-        target = stepped.select(F.col("node").alias("t_node"), F.col("label").alias("t_label"))
-        jumped = stepped.join(target, stepped["label"] == target["t_node"], "left").select(
-            "node",
-            F.least(F.col("label"), F.coalesce(F.col("t_label"), F.col("label"))).alias("label"),
-            (F.col("label") != F.col("old")).alias("changed"),
-        )
-        jumped.write.parquet(f"{work}/round-{round_no}")
-        written = spark.read.parquet(f"{work}/round-{round_no}")
-        remove_folder(spark, f"{work}/round-{round_no - 1}")
-        labels = written.select("node", "label")
-        if written.where("changed").limit(1).count() == 0:
-            remove_folder(spark, f"{work}/edges")
-            return nodes.select(F.col("node").cast("string")).join(labels, "node", "left").select(
-                "node", F.coalesce(F.col("label"), F.col("node")).alias("component")
+    current = "round-0"
+    labels = bucketed(by_node.select("node").distinct().select("node", F.col("node").alias("label")), "node", current)
+    settled = False
+    try:
+        for round_no in range(1, max_rounds + 1):
+            link_label = by_node.join(labels, "node").groupBy("link").agg(F.min("label").alias("ll"))
+            via_links = by_link.join(link_label, "link").groupBy("node").agg(F.min("ll").alias("nl"))
+            stepped = labels.join(via_links, "node", "left").select(
+                "node", F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label"), F.col("label").alias("old")
+            )
+            target = stepped.select(F.col("node").alias("t_node"), F.col("label").alias("t_label"))
+            jumped = stepped.join(target, stepped["label"] == target["t_node"], "left").select(
+                "node",
+                F.least(F.col("label"), F.coalesce(F.col("t_label"), F.col("label"))).alias("label"),
+                (F.col("label") != F.col("old")).alias("changed"),
             )
+            written = bucketed(jumped, "node", f"round-{round_no}")
+            drop(current)
+            current = f"round-{round_no}"
+            labels = written.select("node", "label")
+            if written.where("changed").limit(1).count() == 0:
+                settled = True
+                final = spark.read.parquet(f"{work}/{current}").select("node", "label")
+                return nodes.select(F.col("node").cast("string")).join(final, "node", "left").select(
+                    "node", F.coalesce(F.col("label"), F.col("node")).alias("component")
+                )
+    finally:
+        drop("edges-by-node")
+        drop("edges-by-link")
+        drop(current, keep_files=settled)
     raise RuntimeError(f"components did not settle within {max_rounds} rounds")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from rowsmith.operators.grouping import value_bag
+from rowsmith.operators.grouping import cogroup_bags
 from rowsmith.session import ship_library
 
 
@@ -61,17 +61,40 @@ def apply_cogrouped(
     """Apply ``fn(key, left_values, right_values)`` to every key of either input.
 
     Each side of a key arrives as an Arrow table ``(value, n)``: every distinct value with its
-    multiplicity (``pyarrow.compute.repeat``-style expansion restores the raw bag). Handing
-    over the compact bag rather than raw rows bounds a group by its distinct values, so a key
-    holding a third of a table does not have to fit in one Python worker. A side without values
-    gives an empty table. ``fn`` returns an Arrow table with zero or more rows of ``schema``.
-    Groups travel as Arrow batches with no pandas conversion per group.
+    multiplicity (repeating each value ``n`` times restores the raw bag). Handing over the
+    compact bag rather than raw rows bounds a group by its distinct values, so a key holding a
+    third of a table does not have to fit in one Python worker. A side without values gives an
+    empty table. ``fn`` returns zero or more rows of ``schema``, as an Arrow table or as an
+    iterable of tuples or dicts (cheaper when a key gives one row).
+
+    The bags are built in the JVM (``cogroup_bags``: partial aggregates and one ``groupBy``), and
+    keys then reach Python in Arrow record batches of many keys each (``mapInArrow``), so the
+    per-key cost is one Python call, not one round trip between the JVM and a Python worker.
     """
-    lb = value_bag(left, key, left_value).withColumnRenamed("v", "value")
-    rb = value_bag(right, key, right_value).withColumnRenamed("v", "value")
+    out_schema = schema if isinstance(schema, T.StructType) else T._parse_datatype_string(schema)
+    arrow_schema = to_arrow_schema(out_schema)
+    bags = cogroup_bags(left, right, key, left_value, right_value)
 
-    def run(key_tuple, ltab: pa.Table, rtab: pa.Table) -> pa.Table:
-        return fn(key_tuple[0].as_py(), ltab.select(["value", "n"]), rtab.select(["value", "n"]))
+    def side(bag) -> pa.Table:
+        table = pa.Table.from_struct_array(bag.values)
+        return table.rename_columns(["value", "n"])
+
+    names = out_schema.fieldNames()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, lefts, rights = batch.column(0), batch.column(1), batch.column(2)
+            tables, rows = [], []
+            for i in range(batch.num_rows):
+                out = fn(keys[i].as_py(), side(lefts[i]), side(rights[i]))
+                if isinstance(out, pa.Table):
+                    tables.append(out.cast(arrow_schema))
+                else:
+                    rows.extend(r if isinstance(r, dict) else dict(zip(names, r)) for r in out)
+            if rows:
+                tables.append(pa.Table.from_pylist(rows, schema=arrow_schema))
+            if tables:
+                yield from pa.concat_tables(tables).to_batches()
 
     ship_library(left.sparkSession)
-    return lb.groupBy("key").cogroup(rb.groupBy("key")).applyInArrow(run, schema)
+    return bags.mapInArrow(run, out_schema)

@@ -8,7 +8,6 @@ of both tables. Everything here is either a partial aggregate per key or works o
 from __future__ import annotations
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -140,27 +139,16 @@ def approx_score_quantiles(kv_scores: DataFrame, accuracy: int = 10_000) -> Data
 
 # Output of the per-key summary used to demonstrate user functions over cogroups.
 KEY_SUMMARY_SCHEMA = "key string, names bigint, scores bigint, top_name string, score_span bigint"
-KEY_SUMMARY_ARROW = pa.schema(
-    [("key", pa.string()), ("names", pa.int64()), ("scores", pa.int64()), ("top_name", pa.string()), ("score_span", pa.int64())]
-)
 
 
-def key_summary(key, names: pa.Table, scores: pa.Table) -> pa.Table:
+def key_summary(key, names: pa.Table, scores: pa.Table) -> list[tuple]:
     """Per key: value counts of both sides, the most frequent name (ties to the smallest) and the
-    spread of the scores (null without scores). A plain Arrow function over the value bags."""
-    n_names = pc.sum(names["n"]).as_py() or 0
-    n_scores = pc.sum(scores["n"]).as_py() or 0
-    top = None
-    if names.num_rows:
-        top = names.sort_by([("n", "descending"), ("value", "ascending")])["value"][0].as_py()
-    span = None
-    if scores.num_rows:
-        bounds = pc.min_max(scores["value"]).as_py()
-        span = int(bounds["max"]) - int(bounds["min"])
-    return pa.table(
-        {"key": [key], "names": [n_names], "scores": [n_scores], "top_name": [top], "score_span": [span]},
-        schema=KEY_SUMMARY_ARROW,
-    )
+    spread of the scores (null without scores). Plain Python over the small value bags."""
+    name_values, name_counts = names.column("value").to_pylist(), names.column("n").to_pylist()
+    score_values, score_counts = scores.column("value").to_pylist(), scores.column("n").to_pylist()
+    top = min(zip(name_values, name_counts), key=lambda vn: (-vn[1], vn[0]))[0] if name_values else None
+    span = (max(score_values) - min(score_values)) if score_values else None
+    return [(key, sum(name_counts), sum(score_counts), top, span)]
 
 
 def cogrouped_key_summary(kv_names: DataFrame, kv_scores: DataFrame) -> DataFrame:

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pyarrow as pa
 from helpers import bag, plan
 
+from rowsmith.operators.udf import apply_cogrouped
 from rowsmith.sources import ParquetTables
 from rowsmith.plans.keyed import (
     approx_heavy_keys,
@@ -98,3 +100,16 @@ def test_heavy_keys_sampled_within_bounds(spark, data_root):
                 assert k not in got
         for k, v in got.items():
             assert abs(v - exact[k]) <= tolerance * total
+
+
+def test_cogroup_hook_accepts_arrow_tables_and_empty_results(spark):
+    n, s = kv(spark, BASE_NAMES + [("key3", "Solo")], BASE_SCORES + [("key4", 7), ("key4", 7)])
+
+    def expand(key, names, scores):
+        if key == "key2":
+            return []
+        raw = [v for v, c in zip(scores.column("value").to_pylist(), scores.column("n").to_pylist()) for _ in range(c)]
+        return pa.table({"key": [key] * len(raw), "score": raw}, schema=pa.schema([("key", pa.string()), ("score", pa.int32())]))
+
+    out = apply_cogrouped(n, s, "key", "value", "value", expand, "key string, score int")
+    assert bag(out) == Counter({("key1", 2): 1, ("key1", 3): 1, ("key1", 4): 1, ("key1", 5): 1, ("key4", 7): 2})

@@ -190,6 +190,29 @@ def ingest_delta_ids(lines: DataFrame, records: DataFrame) -> DataFrame:
     return joined.select("id", status.alias("status"), "lines")
 
 
+def line_id_conflicts(lines: DataFrame) -> DataFrame:
+    """Service ids whose distinct data lines disagree on (LOB, BTN): resends and corrections.
+
+    Per id: distinct data lines, distinct (LOB, BTN) versions, the sorted LOB texts, and the LOB
+    and BTN of the line an upsert keeps (latest landed_at, then larger source_file, then larger
+    line_no). Versions are counted from per-(id, LOB, BTN) partial aggregates, and the kept line
+    is a running ``max`` per id, so a heavily resent id is never collected.
+    """
+    d = data_lines(lines, ("value", "landed_at"))
+    per_version = d.groupBy("id", "lob", "btn").agg(
+        F.count(F.lit(1)).alias("n"), F.max(F.struct("landed_at", "source_file", "line_no")).alias("last")
+    )
+    g = per_version.groupBy("id").agg(
+        F.sum("n").alias("lines"),
+        F.count(F.lit(1)).alias("versions"),
+        F.sort_array(F.collect_set("lob")).alias("lobs"),
+        F.max(F.struct("last", "lob", "btn")).alias("kept"),
+    )
+    return g.where(F.col("versions") >= 2).select(
+        "id", "lines", "versions", "lobs", F.col("kept.lob").alias("kept_lob"), F.col("kept.btn").alias("kept_btn")
+    )
+
+
 def _records_without_headers(records: DataFrame) -> DataFrame:
     return records.where(F.col("VGT_Datashare_ID") != HEADER_FIRST_FIELD)
 
@@ -333,6 +356,10 @@ def run_account_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return account_clusters(t("datashare_lines"), t("datashare_records"))
 
 
+def run_line_id_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return line_id_conflicts(_t(spark, tables_dir)("datashare_lines"))
+
+
 def run_records_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return records_daily_counts(_t(spark, tables_dir)("datashare_records"))
 

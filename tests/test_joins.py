@@ -9,6 +9,7 @@ from helpers import PLAYER, RATE_CARD, bag, fails, plan
 from pyspark.sql import functions as F
 
 from rowsmith.operators.joins import join_lines, keyed_join
+from rowsmith.operators.sizing import fits_rows
 from rowsmith.plans.roster import category_join_lines, four_join_counts, four_join_lines, run_four_join_counts
 
 MATCHED = ["A, 700, Asha, 30, 111", "A, 700, Ben, null, 222", "B, 500, Cleo, 25, 222", "B, 550, Cleo, 25, 222"]
@@ -99,3 +100,11 @@ def test_without_size_bound_falls_back_to_shuffled_join(roster):
     joined = keyed_join(card, players, "Category", "category", ["Basepayment"], ["name"], "full", max_broadcast_rows=None)
     assert "Exchange" in plan(joined)
     assert joined.where(F.col("left").isNull()).count() == 1
+
+
+def test_size_check_bounds_rows_and_bytes(spark):
+    df = spark.createDataFrame([("k", "x" * 1000)] * 10, "a string, b string")
+    assert fits_rows(df, max_rows=10)
+    assert not fits_rows(df, max_rows=9)
+    assert not fits_rows(df, max_rows=100, max_bytes=5_000)
+    assert fits_rows(df.limit(0), max_rows=0)

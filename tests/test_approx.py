@@ -5,10 +5,11 @@ from __future__ import annotations
 import math
 
 from compare import duckdb_over
+from pyspark.sql import functions as F
 
 from rowsmith.plans.datashare import run_approx_distinct_btn_by_lob
 from rowsmith.plans.keyed import run_approx_score_quantiles
-from rowsmith.plans.roster import run_approx_age_quantiles_by_category, run_approx_distinct_phones_by_category
+from rowsmith.plans.roster import HLL_LG_K, run_approx_age_quantiles_by_category, run_approx_distinct_phones_by_category
 
 PARTS = """WITH parts AS (SELECT CASE WHEN rtrim(value, ',') = '' THEN []::VARCHAR[] ELSE string_split(rtrim(value, ','), ',') END AS f
 FROM datashare_lines), data AS (SELECT f[2] AS lob, f[3] AS btn FROM parts WHERE len(f) >= 3 AND f[1] <> 'VGT_Datashare_ID')"""
@@ -61,3 +62,12 @@ def test_quantiles_within_rank_error(spark, data_root):
         assert r.valid == len(vals)
         assert rank_ok(vals, r.p50, 0.5, 0.01 * len(vals))
         assert rank_ok(vals, r.p90, 0.9, 0.01 * len(vals))
+
+
+def test_hll_exact_below_one_hundred(spark):
+    # Made-up phone numbers: group g holds g distinct values, each repeated twice.
+    rows = [(g, f"+1-555-{g:03d}-{i:05d}") for g in range(1, 161, 3) for i in range(g) for _ in range(2)]
+    df = spark.createDataFrame(rows, "g int, phone string")
+    got = {r.g: r.e for r in df.groupBy("g").agg(F.hll_sketch_estimate(F.hll_sketch_agg("phone", HLL_LG_K)).alias("e")).collect()}
+    for g, estimate in got.items():
+        assert within(estimate, g), (g, estimate)

@@ -122,7 +122,9 @@ def start_lob_counts_watermarked(stream: DataFrame, out_dir: str, state_dir: str
 
     Rows later than ``lateness`` behind the latest landing time seen are dropped, and so is the
     duplicate-line state for them, so all state stays bounded. Each finished window is appended
-    once to a Parquet folder by the exactly-once file sink.
+    once to a Parquet folder by the exactly-once file sink. As Spark does for chained stateful
+    operators (de-duplication, then the window count), a row is judged late against the watermark
+    of the previous micro-batch.
     """
     watermarked = stream.withWatermark("landed_at", lateness).dropDuplicatesWithinWatermark(LINE_KEY)
     d = with_line_parts(watermarked).where("data")

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import glob
+import os
+import time
 from collections import Counter
 
 import pytest
@@ -148,3 +152,25 @@ def test_publish_recovers_from_a_crash_between_moves(spark, scratch, monkeypatch
     batches.publish_once(df, f"{scratch}/state", "b000000000001", f"{scratch}/out")
     assert bag(read_published(spark, f"{scratch}/out", "x int"), "x") == Counter({i: 1 for i in range(6)})
     assert calls["n"] == 1
+
+
+def test_watermark_drops_rows_later_than_the_allowance(spark, scratch):
+    t0 = dt.datetime(2026, 1, 1, 0, 10)
+    schema = "source_file string, line_no bigint, value string, landed_at timestamp"
+    first = [("f1", 1, "A,WIRELESS,1", t0), ("f1", 2, "B,WIRELESS,2", t0 + dt.timedelta(minutes=5))]
+    later = [("f2", 1, "C,WIRELESS,3", t0 + dt.timedelta(hours=5))]
+    also_later = [("f2", 2, "F,WIRELESS,6", t0 + dt.timedelta(hours=5, minutes=1))]
+    too_late = [("f3", 1, "D,WIRELESS,4", t0 + dt.timedelta(minutes=20))]
+    closing = [("f4", 1, "E,WIRELESS,5", t0 + dt.timedelta(hours=12))]
+    folder = f"{scratch}/landing"
+    base = time.time() - 100
+    # With chained stateful operators Spark drops rows by the previous batch's watermark, so the
+    # late row lands two batches after the one that moved the watermark past its window.
+    for i, rows in enumerate([first, later, also_later, too_late, closing]):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{folder}/batch={i}")
+        for path in glob.glob(f"{folder}/batch={i}/*.parquet"):
+            os.utime(path, (base + 10 * i, base + 10 * i))
+    out = f"{scratch}/windows"
+    run(streams.start_lob_counts_watermarked(stream(spark, folder), out, f"{scratch}/state", lateness="1 hour"))
+    got = {(r.window_start, r.lob): r.lines for r in spark.read.schema("window_start timestamp, lob string, lines bigint").parquet(out).collect()}
+    assert got[(dt.datetime(2026, 1, 1, 0, 0), "WIRELESS")] == 2

@@ -33,6 +33,27 @@ from rowsmith.sinks.batches import remove_folder
 MAX_ROUNDS = 60
 
 
+def propagation_round(by_node: DataFrame, by_link: DataFrame, labels: DataFrame) -> DataFrame:
+    """One round: links take their nodes' smallest label, nodes take their links' smallest label,
+    then each label is replaced by the label of the node it names (pointer jumping).
+
+    ``by_node`` / ``by_link`` are the edges bucketed by node / link and ``labels`` is
+    ``(node, label)`` bucketed by node, so the joins read the edge tables in place; only label
+    rows are shuffled. Returns ``(node, label, changed)``.
+    """
+    link_label = by_node.join(labels, "node").groupBy("link").agg(F.min("label").alias("ll"))
+    via_links = by_link.join(link_label, "link").groupBy("node").agg(F.min("ll").alias("nl"))
+    stepped = labels.join(via_links, "node", "left").select(
+        "node", F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label"), F.col("label").alias("old")
+    )
+    target = stepped.select(F.col("node").alias("t_node"), F.col("label").alias("t_label"))
+    return stepped.join(target, stepped["label"] == target["t_node"], "left").select(
+        "node",
+        F.least(F.col("label"), F.coalesce(F.col("t_label"), F.col("label"))).alias("label"),
+        (F.col("label") != F.col("old")).alias("changed"),
+    )
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """``(node, component)`` for every node.
 
@@ -74,17 +95,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
     settled = False
     try:
         for round_no in range(1, max_rounds + 1):
-            link_label = by_node.join(labels, "node").groupBy("link").agg(F.min("label").alias("ll"))
-            via_links = by_link.join(link_label, "link").groupBy("node").agg(F.min("ll").alias("nl"))
-            stepped = labels.join(via_links, "node", "left").select(
-                "node", F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label"), F.col("label").alias("old")
-            )
-            target = stepped.select(F.col("node").alias("t_node"), F.col("label").alias("t_label"))
-            jumped = stepped.join(target, stepped["label"] == target["t_node"], "left").select(
-                "node",
-                F.least(F.col("label"), F.coalesce(F.col("t_label"), F.col("label"))).alias("label"),
-                (F.col("label") != F.col("old")).alias("changed"),
-            )
+            jumped = propagation_round(by_node, by_link, labels)
             written = bucketed(jumped, "node", f"round-{round_no}")
             drop(current)
             current = f"round-{round_no}"

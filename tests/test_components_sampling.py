@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter
 
 from helpers import PLAYER
 
-from rowsmith.operators.components import connected_components
+from rowsmith.operators.components import connected_components, propagation_round
 from rowsmith.sources import ParquetTables
 from rowsmith.plans.roster import phone_share_groups, stratified_player_sample
 
@@ -70,3 +71,32 @@ def test_stratified_sample_bounds(spark, data_root):
     other = stratified_player_sample(players, f, seed=4).collect()
     assert Counter(tuple(r) for r in again) == Counter(tuple(r) for r in sample)
     assert Counter(tuple(r) for r in other) != Counter(tuple(r) for r in sample)
+
+
+def test_rounds_never_shuffle_the_edges(spark, scratch):
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        edges = spark.createDataFrame([(f"n{i}", f"l{i % 7}") for i in range(200)], "node string, link string")
+
+        def bucketed(df, column, name):
+            df.repartition(buckets, column).write.bucketBy(buckets, column).sortBy(column).option(
+                "path", f"{scratch}/{name}").saveAsTable(name)
+            return spark.read.table(name)
+
+        by_node = bucketed(edges, "node", "plan_edges_by_node")
+        by_link = bucketed(edges, "link", "plan_edges_by_link")
+        labels = bucketed(edges.select("node").distinct().selectExpr("node", "node AS label"), "node", "plan_labels")
+        text = propagation_round(by_node, by_link, labels)._jdf.queryExecution().executedPlan().toString()
+        edge_scans = [line for line in text.splitlines() if "plan_edges_by" in line]
+        assert edge_scans and all("Bucketed: true" in line for line in edge_scans)
+        lines = text.splitlines()
+        for i, line in enumerate(lines):
+            if "plan_edges_by" in line:
+                above = lines[max(0, i - 2):i]
+                assert not any(re.search(r"Exchange hashpartitioning", a) for a in above), "\n".join(lines[max(0, i - 3):i + 1])
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+        for t in ("plan_edges_by_node", "plan_edges_by_link", "plan_labels"):
+            spark.sql(f"DROP TABLE IF EXISTS {t}")

@@ -1,0 +1 @@
+"""Structured Streaming jobs over landing datashare lines (``rowsmith.streaming.datashare``)."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 from collections import Counter
 
 import pytest
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from rowsmith.operators.joins import join_lines, keyed_join
 from rowsmith.operators.sizing import fits_rows
+from rowsmith.plans.exports import four_join_export
 from rowsmith.plans.roster import category_join_lines, four_join_counts, four_join_lines, run_four_join_counts
 
 MATCHED = ["A, 700, Asha, 30, 111", "A, 700, Ben, null, 222", "B, 500, Cleo, 25, 222", "B, 550, Cleo, 25, 222"]
@@ -108,3 +110,13 @@ def test_size_check_bounds_rows_and_bytes(spark):
     assert not fits_rows(df, max_rows=9)
     assert not fits_rows(df, max_rows=100, max_bytes=5_000)
     assert fits_rows(df.limit(0), max_rows=0)
+
+
+def test_counts_and_export_fail_on_null_keys(spark, scratch):
+    players = spark.createDataFrame([("Eve", "20", "1", None), ("Fay", "21", "2", "K")], PLAYER)
+    card = spark.createDataFrame([("K", "1")], RATE_CARD)
+    fails(lambda: four_join_counts(card, players).collect(), "null category")
+    fails(lambda: four_join_export(card, players, f"{scratch}/out"), "null category")
+    assert glob.glob(f"{scratch}/out/*Join_*") == []
+    bad_card = spark.createDataFrame([("K", None)], RATE_CARD)
+    fails(lambda: four_join_counts(bad_card, players.where("category IS NOT NULL")).collect(), "Basepayment")

@@ -236,7 +236,9 @@ def start_upsert_records(
     The running winner per id (latest landed_at, then source_file, then line_no) is a streaming
     ``max``; each micro-batch merges the ids whose winner changed into the table with an atomic
     rewrite. A late older line never wins, and replaying a micro-batch re-applies the same merge,
-    which changes nothing.
+    which changes nothing. A micro-batch whose winners already are the only rows of their ids
+    (an identical resend, or a replay) is detected by a read of just those ids and skips the
+    rewrite.
     """
     spark = stream.sparkSession
     d = with_line_parts(stream).where("data")
@@ -246,22 +248,30 @@ def start_upsert_records(
         if batch.limit(1).count() == 0:
             return
         changed = batch.select("id", F.col("w.lob").alias("lob"), F.col("w.btn").alias("btn"))
-        merged = _merge_winners(spark.read.table(target_table), changed, run_date)
-        replace_table_contents(merged, target_table)
+        current = spark.read.table(target_table)
+        fresh = _fresh_rows(changed, run_date)
+        touched = current.join(changed.select(F.col("id").alias("VGT_Datashare_ID")), "VGT_Datashare_ID", "left_semi")
+        touched = touched.select(*TARGET_COLUMNS)
+        if fresh.exceptAll(touched).limit(1).count() == 0 and touched.exceptAll(fresh).limit(1).count() == 0:
+            return
+        replace_table_contents(_merge_winners(current, changed, run_date), target_table)
 
     writer = winners.writeStream.outputMode("update").foreachBatch(merge)
     return _start(writer, state_dir, "upsert", available_now)
 
 
-def _merge_winners(current: DataFrame, winners: DataFrame, run_date: str) -> DataFrame:
-    kept = current.join(winners.select(F.col("id").alias("VGT_Datashare_ID")), "VGT_Datashare_ID", "left_anti")
-    fresh = winners.select(
+def _fresh_rows(winners: DataFrame, run_date: str) -> DataFrame:
+    return winners.select(
         F.lit(run_date).alias("IngestionDate"),
         F.col("id").alias("VGT_Datashare_ID"),
         F.col("lob").alias("LOB"),
         F.col("btn").alias("BTN"),
     )
-    return kept.select(*TARGET_COLUMNS).unionByName(fresh)
+
+
+def _merge_winners(current: DataFrame, winners: DataFrame, run_date: str) -> DataFrame:
+    kept = current.join(winners.select(F.col("id").alias("VGT_Datashare_ID")), "VGT_Datashare_ID", "left_anti")
+    return kept.select(*TARGET_COLUMNS).unionByName(_fresh_rows(winners, run_date))
 
 
 # ---------------------------------------------------------------- runners over a Parquet folder

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from rowsmith.functions import field, strict_amount, strict_date, utc_hour_start
 from rowsmith.plans import datashare, ingest
-from rowsmith.sinks import create_parquet_table
+from rowsmith.sinks import create_parquet_table, table_location
 from rowsmith.sinks import batches
 from rowsmith.sinks.batches import publish_once, read_published
 from rowsmith.sources import ParquetTables
@@ -174,3 +174,17 @@ def test_watermark_drops_rows_later_than_the_allowance(spark, scratch):
     run(streams.start_lob_counts_watermarked(stream(spark, folder), out, f"{scratch}/state", lateness="1 hour"))
     got = {(r.window_start, r.lob): r.lines for r in spark.read.schema("window_start timestamp, lob string, lines bigint").parquet(out).collect()}
     assert got[(dt.datetime(2026, 1, 1, 0, 0), "WIRELESS")] == 2
+
+
+def test_upsert_stream_skips_rewrites_that_change_nothing(spark, landing, scratch, data_root):
+    lines, parts, folder = landing
+    records = ParquetTables(spark, f"{data_root}/sf0.001")("datashare_records")
+    create_parquet_table(records, "skip_records", f"{scratch}/records")
+    land(parts, folder, 4)
+    run(streams.start_upsert_records(stream(spark, folder), "skip_records", f"{scratch}/state-1"))
+    location = table_location(spark, "skip_records")
+    before = norm(spark.read.table("skip_records"))
+    lines.coalesce(1).write.parquet(f"{scratch}/resend/batch=0")
+    run(streams.start_upsert_records(stream(spark, f"{scratch}/resend"), "skip_records", f"{scratch}/state-2"))
+    assert table_location(spark, "skip_records") == location
+    assert norm(spark.read.table("skip_records")) == before

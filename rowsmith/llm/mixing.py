@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from rowsmith.llm import textbytes
@@ -32,7 +33,7 @@ SEARCH_POINTS = 15
 SEARCH_ROUNDS = 7
 
 
-@F.arrow_udf("long")
+@F.arrow_udf(T.LongType())
 def count_words(texts: pa.Array) -> pa.Array:
     """Words of each text; none for null."""
     counts = [np.bincount(textbytes.words(data, at)[2], minlength=len(at) - 1) for _, data, at in textbytes.blocks(texts)]

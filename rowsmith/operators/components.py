@@ -1,25 +1,16 @@
-"""Connected components of a bipartite node-link graph, on Spark.
-
-Nodes (service ids, phones) are connected through shared links (billing numbers, names). Each
-node's component is named by its smallest node in binary string order.
-
-Algorithm: min-label propagation with pointer jumping. Every round
-
-1. gives each link the smallest label among its nodes,
-2. gives each node the smallest label among its links and itself,
-3. replaces each label by the label of the node it names (pointer jumping, which halves label
-   chains and brings the round count down to about the log of the component diameter),
-
-until no label changes. Each step is a join plus a ``min`` aggregate, so every round is a few
-shuffles with partial aggregation. A link shared by a third of all nodes is a hot join key on the
-edge side only; adaptive skew-join handling splits it, and its ``min`` is combined map-side.
-The edges are written once to the shared work folder as two bucketed tables, one bucketed by
-node and one by link, with as many buckets as shuffle partitions. Each round's labels are
-written the same way, bucketed by node. Joins between them then need no exchange on the edge
-side: a round shuffles only per-node and per-link labels, never the edge set, which is by far
-the largest input. Writing each round also cuts the lineage (a lost executor costs at most the
-current round) and, unlike ``checkpoint()``, computes the round once. A round's files are
-removed once the next round is written.
+"""Connected components of large graphs by randomised contraction.
+
+Every round gives each node a new random rank and lets it follow the best-ranked node among itself
+and its neighbours. Nodes that follow the same node become one, and only edges between different
+ones go on to the next round. Because ranks are drawn anew, the graph shrinks by a constant factor
+on average whatever its shape, so a chain of n nodes takes about ``2 * log2(n)`` rounds in any order
+(Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). There is no limit on
+rounds: each one with edges left makes progress.
+
+What a round found is written to the shared work folder, which cuts the lineage, and only edges
+between nodes that are still apart are read again. A node with very many neighbours is safe: its
+neighbours are reduced to one candidate per task before the shuffle, and adaptive execution splits
+the joins on it.
 """
 
 from __future__ import annotations
@@ -30,84 +21,63 @@ from pyspark.sql import functions as F
 from rowsmith.session import new_work_dir
 from rowsmith.sinks.batches import remove_folder
 
-MAX_ROUNDS = 60
 
-
-def propagation_round(by_node: DataFrame, by_link: DataFrame, labels: DataFrame) -> DataFrame:
-    """One round: links take their nodes' smallest label, nodes take their links' smallest label,
-    then each label is replaced by the label of the node it names (pointer jumping).
-
-    ``by_node`` / ``by_link`` are the edges bucketed by node / link and ``labels`` is
-    ``(node, label)`` bucketed by node, so the joins read the edge tables in place; only label
-    rows are shuffled. Returns ``(node, label, changed)``.
-    """
-    link_label = by_node.join(labels, "node").groupBy("link").agg(F.min("label").alias("ll"))
-    via_links = by_link.join(link_label, "link").groupBy("node").agg(F.min("ll").alias("nl"))
-    stepped = labels.join(via_links, "node", "left").select(
-        "node", F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label"), F.col("label").alias("old")
-    )
-    target = stepped.select(F.col("node").alias("t_node"), F.col("label").alias("t_label"))
-    return stepped.join(target, stepped["label"] == target["t_node"], "left").select(
-        "node",
-        F.least(F.col("label"), F.coalesce(F.col("t_label"), F.col("label"))).alias("label"),
-        (F.col("label") != F.col("old")).alias("changed"),
-    )
+def follow_best(edges: DataFrame, round_no: int) -> DataFrame:
+    """``(node, leader)`` for the nodes of ``edges`` (``a``, ``b``, both directions present)."""
+    ranked = F.struct(F.xxhash64(F.col("b"), F.lit(round_no)).alias("rank"), F.col("b").alias("node"))
+    own = F.struct(F.xxhash64(F.col("a"), F.lit(round_no)).alias("rank"), F.col("a").alias("node"))
+    return edges.groupBy("a").agg(F.min(ranked).alias("best")).select(F.col("a").alias("node"), F.least(own, "best")["node"].alias("leader"))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """``(node, component)`` for every node.
+def components_of_pairs(pairs: DataFrame) -> DataFrame:
+    """``(node, component)`` for every node in ``pairs`` (columns ``a`` and ``b`` of one type).
 
-    ``nodes`` has a string column ``node`` (distinct); ``edges`` has string columns ``node`` and
-    ``link``. Nodes without edges are their own component. Raises if the labels have not settled
-    after ``max_rounds`` rounds.
-
-    Only links that join two or more nodes can connect anything, so the others are dropped before
-    iterating (for person names or billing numbers that is most of them), and only nodes on the
-    remaining links take part in the rounds; every other node is a component of its own.
+    A component is named by its smallest node. Pairs may repeat, come in either order or join a
+    node to itself; pairs with a null are ignored.
     """
-    spark = nodes.sparkSession
+    spark = pairs.sparkSession
     work = new_work_dir(spark, "components")
-    tag = work.rsplit("-", 1)[-1]
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-    def table_of(name: str) -> str:
-        return f"components_{tag}_{name.replace('-', '_')}"
+    pairs.where("a is not null and b is not null").select("a", "b").write.parquet(f"{work}/pairs")
+    given = spark.read.parquet(f"{work}/pairs")
+    edges = given.union(given.select("b", "a")).where("a != b").distinct()
+    edges.write.parquet(f"{work}/edges-0")
+    leaders: list[DataFrame] = []
+    while True:
+        n = len(leaders)
+        edges = spark.read.parquet(f"{work}/edges-{n}")
+        if edges.isEmpty():
+            break
+        follow_best(edges, n).write.parquet(f"{work}/leaders-{n}")
+        found = spark.read.parquet(f"{work}/leaders-{n}")
+        leaders.append(found)
+        left = found.select(F.col("node").alias("a"), F.col("leader").alias("la"))
+        right = found.select(F.col("node").alias("b"), F.col("leader").alias("lb"))
+        edges.join(left, "a").join(right, "b").where("la != lb").select(F.col("la").alias("a"), F.col("lb").alias("b")).distinct().write.parquet(f"{work}/edges-{n + 1}")
+        remove_folder(spark, f"{work}/edges-{n}")
+    nodes = given.select(F.col("a").alias("node")).union(given.select("b")).distinct()
+    if not leaders:
+        return nodes.select("node", F.col("node").alias("component"))
+    placed = leaders[0]
+    for later in leaders[1:]:
+        step = later.select(F.col("node").alias("leader"), F.col("leader").alias("next"))
+        placed = placed.join(step, "leader", "left").select("node", F.coalesce("next", "leader").alias("leader"))
+    placed.write.parquet(f"{work}/placed")
+    placed = spark.read.parquet(f"{work}/placed")
+    smallest = placed.groupBy("leader").agg(F.min("node").alias("component"))
+    named = placed.join(smallest, "leader").select("node", "component")
+    return nodes.join(named, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """``(node, component)`` for every node, where nodes that share a link are connected.
 
-    def bucketed(df: DataFrame, column: str, name: str) -> DataFrame:
-        df.repartition(buckets, column).write.bucketBy(buckets, column).sortBy(column).option(
-            "path", f"{work}/{name}"
-        ).saveAsTable(table_of(name))
-        return spark.read.table(table_of(name))
-
-    def drop(name: str, keep_files: bool = False) -> None:
-        spark.sql(f"DROP TABLE IF EXISTS {table_of(name)}")
-        if not keep_files:
-            remove_folder(spark, f"{work}/{name}")
+    ``nodes`` has a string column ``node`` (distinct); ``edges`` has string columns ``node`` and
+    ``link``. Nodes without edges are their own component; names compare in binary string order.
 
-    edges.select(F.col("node").cast("string"), F.col("link").cast("string")).distinct().write.parquet(f"{work}/all-edges")
-    every = spark.read.parquet(f"{work}/all-edges")
-    shared = every.groupBy("link").agg(F.count(F.lit(1)).alias("degree")).where(F.col("degree") >= 2).select("link")
-    by_node = bucketed(every.join(shared, "link"), "node", "edges-by-node")
-    by_link = bucketed(by_node, "link", "edges-by-link")
-    remove_folder(spark, f"{work}/all-edges")
-    current = "round-0"
-    labels = bucketed(by_node.select("node").distinct().select("node", F.col("node").alias("label")), "node", current)
-    settled = False
-    try:
-        for round_no in range(1, max_rounds + 1):
-            jumped = propagation_round(by_node, by_link, labels)
-            written = bucketed(jumped, "node", f"round-{round_no}")
-            drop(current)
-            current = f"round-{round_no}"
-            labels = written.select("node", "label")
-            if written.where("changed").limit(1).count() == 0:
-                settled = True
-                final = spark.read.parquet(f"{work}/{current}").select("node", "label")
-                return nodes.select(F.col("node").cast("string")).join(final, "node", "left").select(
-                    "node", F.coalesce(F.col("label"), F.col("node")).alias("component")
-                )
-    finally:
-        drop("edges-by-node")
-        drop("edges-by-link")
-        drop(current, keep_files=settled)
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+    Joining every node of a link to the link's smallest node connects the same nodes as joining all
+    of them to each other, with one pair per edge.
+    """
+    named = edges.select(F.col("node").cast("string"), F.col("link").cast("string"))
+    first = named.groupBy("link").agg(F.min("node").alias("first"))
+    pairs = named.join(first, "link").where("node != first").select(F.col("node").alias("a"), F.col("first").alias("b"))
+    return nodes.select(F.col("node").cast("string")).join(components_of_pairs(pairs), "node", "left").select("node", F.coalesce("component", "node").alias("component"))

@@ -307,7 +307,7 @@ def name_normalized_duplicates(players: DataFrame) -> DataFrame:
 def phone_share_groups(players: DataFrame) -> DataFrame:
     """Households: phones connected, transitively, by a shared normalized player name.
 
-    Connected components of the phone-name graph, by iterative min-label propagation on Spark
+    Connected components of the phone-name graph, by randomised contraction on Spark
     (see ``connected_components``). ``group_id`` is the smallest phone of the component.
     """
     phones = players.select(F.col("phone").alias("node")).distinct()

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import math
-import re
+import random
 from collections import Counter
 
+import pytest
 from helpers import PLAYER
 
-from rowsmith.operators.components import connected_components, propagation_round
+from rowsmith.operators import components
+from rowsmith.operators.components import components_of_pairs, connected_components
 from rowsmith.sources import ParquetTables
 from rowsmith.plans.roster import phone_share_groups, stratified_player_sample
 
@@ -73,30 +75,24 @@ def test_stratified_sample_bounds(spark, data_root):
     assert Counter(tuple(r) for r in other) != Counter(tuple(r) for r in sample)
 
 
-def test_rounds_never_shuffle_the_edges(spark, scratch):
-    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        edges = spark.createDataFrame([(f"n{i}", f"l{i % 7}") for i in range(200)], "node string, link string")
-
-        def bucketed(df, column, name):
-            df.repartition(buckets, column).write.bucketBy(buckets, column).sortBy(column).option(
-                "path", f"{scratch}/{name}").saveAsTable(name)
-            return spark.read.table(name)
-
-        by_node = bucketed(edges, "node", "plan_edges_by_node")
-        by_link = bucketed(edges, "link", "plan_edges_by_link")
-        labels = bucketed(edges.select("node").distinct().selectExpr("node", "node AS label"), "node", "plan_labels")
-        text = propagation_round(by_node, by_link, labels)._jdf.queryExecution().executedPlan().toString()
-        edge_scans = [line for line in text.splitlines() if "plan_edges_by" in line]
-        assert edge_scans and all("Bucketed: true" in line for line in edge_scans)
-        lines = text.splitlines()
-        for i, line in enumerate(lines):
-            if "plan_edges_by" in line:
-                above = lines[max(0, i - 2):i]
-                assert not any(re.search(r"Exchange hashpartitioning", a) for a in above), "\n".join(lines[max(0, i - 3):i + 1])
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
-        for t in ("plan_edges_by_node", "plan_edges_by_link", "plan_labels"):
-            spark.sql(f"DROP TABLE IF EXISTS {t}")
+@pytest.mark.parametrize("order", ["rising", "falling", "random"])
+def test_long_chains_settle_in_few_rounds(spark, monkeypatch, order):
+    n = 1000
+    ids = list(range(n))
+    if order == "falling":
+        ids.reverse()
+    elif order == "random":
+        random.Random(3).shuffle(ids)
+    rounds = []
+    monkeypatch.setattr(components, "follow_best", lambda edges, k, f=components.follow_best: (rounds.append(k), f(edges, k))[1])
+    pairs = spark.createDataFrame([(ids[i], ids[i + 1]) for i in range(n - 1)], "a long, b long")
+    got = {r.node: r.component for r in components_of_pairs(pairs).collect()}
+    assert got == dict.fromkeys(range(n), 0)
+    assert len(rounds) <= 20
+
+
+def test_pairs_with_nulls_loops_and_repeats(spark):
+    pairs = [(3, 3), (None, 1), (5, 4), (4, 5), (5, 4), (9, None), (4, 7)]
+    got = {r.node: r.component for r in components_of_pairs(spark.createDataFrame(pairs, "a long, b long")).collect()}
+    assert got == {3: 3, 4: 4, 5: 4, 7: 4}
+    assert components_of_pairs(spark.createDataFrame([], "a long, b long")).count() == 0

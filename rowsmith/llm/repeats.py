@@ -261,6 +261,12 @@ def without_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([pa.array(kept, pa.binary()), pa.array(cuts, pa.int64())], names=["kept", "n_spans"])
 
 
+@F.arrow_udf(T.StringType())
+def whole_characters(kept: pa.Array) -> pa.Array:
+    """The bytes as text. A cut can fall inside a character; what is left of such ones is dropped."""
+    return pa.array([k.as_py().decode("utf-8", "ignore") if k.is_valid else None for k in kept], pa.string())
+
+
 def remove_repeats(docs: DataFrame, match: int = MATCH_BYTES) -> DataFrame:
     """``docs`` with ``kept``, the UTF-8 bytes of ``text`` that no earlier string of ``match`` bytes
     covers, and ``n_spans``, the stretches that were cut.

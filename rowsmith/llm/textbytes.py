@@ -1,7 +1,7 @@
 """Vectorised scans of UTF-8 text held in Arrow columns.
 
 Every function here works on one *block*: the concatenated bytes of some texts and the offsets
-that separate them. A block holds a few megabytes, or one text if that is longer, so memory does
+that separate them. A block holds a megabyte, or one text if that is longer, so memory does
 not depend on how many rows an Arrow batch carries.
 
 Hashes are polynomials modulo 2**64 over a fixed random table, which lets the hash of any
@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)

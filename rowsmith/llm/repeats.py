@@ -98,6 +98,7 @@ def cut_fragments(docs: DataFrame, match: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.filter(batch.column("places").is_valid())
             ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
             places = batch.column("places")
             listed = places.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
@@ -278,16 +279,18 @@ def remove_repeats(docs: DataFrame, match: int = MATCH_BYTES) -> DataFrame:
     input may not have columns of the two new names; other columns are kept.
     """
     ship_library(docs.sparkSession)
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text")).alias("row")).repartition("doc_id")
+    others = {c: f"given_{i}" for i, c in enumerate(docs.columns) if c != "text"}
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), *(F.col(f"`{c}`").alias(x) for c, x in others.items())).repartition("doc_id")
     named = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).where("doc_id is not null")
     anchors = find_anchors(named, match)
     shared = anchors.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     place = F.when(F.col("n") > HEAVY_ANCHOR, -1 - F.col("place")).otherwise(F.col("place"))
     places = anchors.join(shared, "anchor").groupBy("doc_id").agg(F.collect_list(place).alias("places"))
-    fragments = cut_fragments(rows.join(places, "doc_id").select("doc_id", "text", "places"), match)
+    # Both joins with the documents are outer joins of all columns, so that they share one shuffle.
+    fragments = cut_fragments(rows.join(places, "doc_id", "left"), match)
     spans = order_fragments(fragments, match).groupBy(F.col("doc_id").alias("cut_id")).agg(F.collect_list(F.struct("version", "begin", "end")).alias("spans"))
     cut = rows.join(spans, F.col("doc_id") == F.col("cut_id"), "left").withColumn("cut", without_spans(F.col("text"), F.col("spans")))
-    return cut.select(*(F.col("text") if c == "text" else F.col(f"row.`{c}`") for c in docs.columns), "cut.kept", "cut.n_spans")
+    return cut.select(*(F.col("text") if c == "text" else F.col(others[c]).alias(c) for c in docs.columns), "cut.kept", "cut.n_spans")
 
 
 def run_remove_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:

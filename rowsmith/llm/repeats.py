@@ -5,7 +5,7 @@ round, with the common prefixes of neighbours kept up to date (Bauer, Cox and Ro
 for collections of short strings). Documents are long, so they are first cut into short strings that
 can be ordered apart from each other:
 
-1. *Anchors.* Of the 50-byte substrings in a 100-byte window, the one with the least hash is the
+1. *Anchors.* Of the 25-byte substrings in a 100-byte window, the one with the least hash is the
    window's anchor. Equal windows have equal anchors at equal places, wherever they occur.
 2. Only anchors that occur twice or more can belong to a repeat. The others, most of the text, are
    dropped after a count.
@@ -17,7 +17,9 @@ can be ordered apart from each other:
    common prefix of 100; all but the earliest in the corpus are repeats.
 5. The repeated stretches go back to their documents, which are cut there.
 
-Documents are shuffled by ``doc_id`` once; both joins with the documents reuse that shuffle.
+Copies of a whole document are found by their digest before all that. They go as one stretch, and only
+the first of them takes part. Documents are shuffled by ``doc_id`` once; both joins with them reuse that
+shuffle.
 """
 
 from __future__ import annotations
@@ -33,15 +35,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rowsmith.llm import textbytes
-from rowsmith.session import ship_library
+from rowsmith.operators.sizing import broadcast_if_small
+from rowsmith.session import new_work_dir, ship_library
 from rowsmith.sources import ParquetTables
 
 MATCH_BYTES = 100
 # Fragments ordered at once in a task.
 ORDER_ROWS = 1 << 17
-# Around an anchor with more occurrences than this, every window is a fragment of its own. Its group
-# then holds equal strings only, which each task reduces to one row.
-HEAVY_ANCHOR = 1 << 13
+# Windows around a frequent anchor are dealt into several fragments by their distance from it. Each has
+# the bytes that all its windows cover for a key, so that unrelated surroundings do not meet. Pairs are
+# (least occurrences, windows in a fragment); a fragment of one window meets equal strings only.
+FREQUENT_ANCHORS = [(1 << 10, 38), (1 << 16, 1)]
 
 ANCHORS = "doc_id long, anchor long, place int"
 FRAGMENTS = "meet long, doc_id long, version long, first int, place int, bytes binary, length int"
@@ -51,7 +55,7 @@ SPANS = "doc_id long, version long, begin int, end int"
 def window_anchors(sums: np.ndarray, offsets: np.ndarray, match: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """``(anchor hash, its place, first window, last window)`` of each run of windows that share an
     anchor. Places and windows are positions in the block."""
-    size = match // 2
+    size = match // 4
     span = match - size + 1
     hashes = textbytes.window_hashes(sums, size)
     n = len(hashes) - span + 1
@@ -91,36 +95,44 @@ def find_anchors(docs: DataFrame, match: int) -> DataFrame:
 
 
 def cut_fragments(docs: DataFrame, match: int) -> DataFrame:
-    """The fragments around the anchors listed in ``places`` (as ``-1 - place`` where heavy).
+    """The fragments around the anchors in ``places``, each ``place * 4 + level`` with the level of
+    FREQUENT_ANCHORS that the anchor reaches, or 0.
 
     A fragment equal to an earlier one of the same block comes without bytes: all of it is a repeat.
     """
+    steps = [match, *(windows for _, windows in FREQUENT_ANCHORS)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             batch = batch.filter(batch.column("places").is_valid())
             ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
-            places = batch.column("places")
-            listed = places.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
-            counts = pc.fill_null(pc.list_value_length(places), 0).to_numpy(zero_copy_only=False)
-            ends = np.concatenate([[0], np.cumsum(counts)])
+            versions = batch.column("version").to_numpy(zero_copy_only=False)
+            listed = batch.column("places").flatten().to_numpy(zero_copy_only=False)
+            counts = pc.list_value_length(batch.column("places")).to_numpy(zero_copy_only=False)
+            ends = np.concatenate([[0], np.cumsum(counts)]).astype(np.int64)
             for row, data, at in textbytes.blocks(batch.column("text")):
                 sums = textbytes.prefix_sums(data)
-                versions = textbytes.substring_hashes(sums, at[:-1], at[1:]).view(np.int64)
                 anchor, place, first, last = window_anchors(sums, at, match)
                 n = len(at) - 1
                 wanted = listed[ends[row] : ends[row + n]]
-                base = np.repeat(at[:-1], counts[row : row + n])
-                heavy = np.unique((base - 1 - wanted)[wanted < 0])
-                light = np.unique((base + wanted)[wanted >= 0])
-                single, some = np.isin(place, heavy), np.isin(place, light)
-                runs = last[single] - first[single] + 1
-                windows = np.repeat(first[single] - np.cumsum(runs) + runs, runs) + np.arange(runs.sum())
-                place = np.concatenate([place[some], np.repeat(place[single], runs)])
-                first = np.concatenate([first[some], windows])
-                stop = np.concatenate([last[some], windows]) + match
+                wanted = np.unique((np.repeat(at[:-1], counts[row : row + n]) * 4) + wanted)
+                found = np.minimum(np.searchsorted(wanted, place * 4), max(0, len(wanted) - 1))
+                known = (wanted[found] >> 2 == place) if len(wanted) else np.zeros(len(place), bool)
+                anchor, place, first, last = (x[known] for x in (anchor, place, first, last))
+                step = np.array(steps)[wanted[found[known]] & 3] if len(wanted) else place
+                # Windows of one fragment have distances from the anchor in one run of ``step``.
+                nearest, farthest = (place - last) // step if len(place) else place, (place - first) // step if len(place) else place
+                parts = farthest - nearest + 1
+                part = np.repeat(nearest - np.cumsum(parts) + parts, parts) + np.arange(parts.sum())
+                anchor, place, first, last, step = (np.repeat(x, parts) for x in (anchor, place, first, last, step))
+                core_from, core_to = place - part * step, place - (part + 1) * step + 1 + match
+                first, last = np.maximum(first, place - (part + 1) * step + 1), np.minimum(last, core_from)
+                stop = last + match
+                split = step < match
+                meet = anchor.copy()
+                meet[split] = textbytes.substring_hashes(sums, core_from[split], core_to[split])
+                meet = meet.view(np.int64)
                 content = textbytes.substring_hashes(sums, first, stop)
-                meet = np.concatenate([anchor[some], content[some.sum() :]]).view(np.int64)
                 owner = np.searchsorted(at, first, "right") - 1
                 doc = ids[row + owner].astype(np.int64)
                 order = np.lexsort((first - at[owner], doc, content))
@@ -134,7 +146,7 @@ def cut_fragments(docs: DataFrame, match: int) -> DataFrame:
                 meet = np.where(again, textbytes.mixed(doc.view(np.uint64) + first.view(np.uint64)).view(np.int64), meet)
                 cuts = [None if a else data[b:e].tobytes() for a, b, e in zip(again, first, stop, strict=True)]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(meet), pa.array(doc), pa.array(versions[owner]), pa.array((first - at[owner]).astype(np.int32)),
+                    [pa.array(meet), pa.array(doc), pa.array(versions[row + owner].astype(np.int64)), pa.array((first - at[owner]).astype(np.int32)),
                      pa.array((place - at[owner]).astype(np.int32)), pa.array(cuts, pa.binary()), pa.array((stop - first).astype(np.int32))],
                     names=["meet", "doc_id", "version", "first", "place", "bytes", "length"],
                 )
@@ -238,19 +250,16 @@ def order_fragments(fragments: DataFrame, match: int) -> DataFrame:
 
 
 @F.arrow_udf(T.StructType([T.StructField("kept", T.BinaryType()), T.StructField("n_spans", T.LongType())]))
-def without_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
+def without_spans(texts: pa.Array, versions: pa.Array, spans: pa.Array) -> pa.Array:
     """Each text's bytes outside the spans of its own version, and how many stretches were cut."""
     kept, cuts = [], []
     for row, data, at in textbytes.blocks(texts):
-        versions = None
         for i in range(len(at) - 1):
             text, own = data[at[i] : at[i + 1]], spans[row + i]
             stretches = 0
             if own.is_valid and len(own.values):
-                if versions is None:
-                    versions = textbytes.substring_hashes(textbytes.prefix_sums(data), at[:-1], at[1:]).view(np.int64)
                 version, begin, end = (x.to_numpy(zero_copy_only=False) for x in own.values.flatten())
-                mine = version == versions[i]
+                mine = version == versions[row + i].as_py()
                 depth = np.zeros(len(text) + 1, np.int64)
                 np.add.at(depth, begin[mine], 1)
                 np.add.at(depth, end[mine], -1)
@@ -262,6 +271,20 @@ def without_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([pa.array(kept, pa.binary()), pa.array(cuts, pa.int64())], names=["kept", "n_spans"])
 
 
+def find_copies(docs: DataFrame, match: int) -> DataFrame:
+    """``(doc_id, version, size)`` of the documents whose whole text a smaller ``doc_id`` has too.
+
+    A ``doc_id`` that stands for several texts is left out; its texts are compared like all others.
+    """
+    path = new_work_dir(docs.sparkSession, "copies")
+    digests = docs.where(F.col("doc_id").isNotNull() & (F.octet_length("text") >= match)).select("doc_id", F.sha2("text", 256).alias("digest"), F.xxhash64("text").alias("version"), F.octet_length("text").alias("size"))
+    digests.write.parquet(path)
+    digests = docs.sparkSession.read.parquet(path)
+    one_text = digests.groupBy("doc_id").agg(F.min("digest").alias("digest"), F.max("digest").alias("other"), F.min("version").alias("version"), F.min("size").alias("size")).where("digest = other")
+    first = digests.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").select("digest", "first")
+    return one_text.join(first, "digest").where("doc_id != first").select("doc_id", "version", "size")
+
+
 @F.arrow_udf(T.StringType())
 def whole_characters(kept: pa.Array) -> pa.Array:
     """The bytes as text. A cut can fall inside a character; what is left of such ones is dropped."""
@@ -280,16 +303,20 @@ def remove_repeats(docs: DataFrame, match: int = MATCH_BYTES) -> DataFrame:
     """
     ship_library(docs.sparkSession)
     others = {c: f"given_{i}" for i, c in enumerate(docs.columns) if c != "text"}
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), *(F.col(f"`{c}`").alias(x) for c, x in others.items())).repartition("doc_id")
-    named = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).where("doc_id is not null")
-    anchors = find_anchors(named, match)
+    key, text = F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")
+    given = (F.col(f"`{c}`").alias(x) for c, x in others.items())
+    rows = docs.select(key, text, *given).withColumn("version", F.xxhash64("text")).repartition("doc_id")
+    copies = broadcast_if_small(find_copies(docs.select(key, text), match))
+
+    anchors = find_anchors(docs.select(key, text).where("doc_id is not null"), match).join(copies.select("doc_id"), "doc_id", "left_anti")
     shared = anchors.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    place = F.when(F.col("n") > HEAVY_ANCHOR, -1 - F.col("place")).otherwise(F.col("place"))
-    places = anchors.join(shared, "anchor").groupBy("doc_id").agg(F.collect_list(place).alias("places"))
+    level = sum(((F.col("n") >= least).cast("int") for least, _ in FREQUENT_ANCHORS), F.lit(0))
+    places = anchors.join(shared, "anchor").groupBy("doc_id").agg(F.collect_list(F.col("place").cast("long") * 4 + level).alias("places"))
     # Both joins with the documents are outer joins of all columns, so that they share one shuffle.
     fragments = cut_fragments(rows.join(places, "doc_id", "left"), match)
-    spans = order_fragments(fragments, match).groupBy(F.col("doc_id").alias("cut_id")).agg(F.collect_list(F.struct("version", "begin", "end")).alias("spans"))
-    cut = rows.join(spans, F.col("doc_id") == F.col("cut_id"), "left").withColumn("cut", without_spans(F.col("text"), F.col("spans")))
+    spans = order_fragments(fragments, match).union(copies.select("doc_id", "version", F.lit(0), "size"))
+    spans = spans.groupBy(F.col("doc_id").alias("cut_id")).agg(F.collect_list(F.struct("version", "begin", "end")).alias("spans"))
+    cut = rows.join(spans, F.col("doc_id") == F.col("cut_id"), "left").withColumn("cut", without_spans(F.col("text"), F.col("version"), F.col("spans")))
     return cut.select(*(F.col("text") if c == "text" else F.col(others[c]).alias(c) for c in docs.columns), "cut.kept", "cut.n_spans")
 
 

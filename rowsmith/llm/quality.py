@@ -72,10 +72,9 @@ def repeated_words(words: Column) -> Column:
     def counted(w: Column, mask: Column) -> Column:
         windows = F.transform(F.sequence(F.lit(0), F.size(w) - 3), lambda i: F.xxhash64(F.get(w, i), F.get(w, i + 1), F.get(w, i + 2)).bitwiseAND(F.bitwise_not(mask)).bitwiseOR(i.cast("long")))
 
-        def same(x: Column, y: Column) -> Column:
-            return F.coalesce(x.bitwiseXOR(y).bitwiseAND(F.bitwise_not(mask)) == 0, F.lit(False))
-
-        twice = _let(F.sort_array(windows), lambda s: F.filter(s, lambda x, k: same(x, F.get(s, k - 1)) | same(x, F.get(s, k + 1))))
+        # In ascending order, equal windows lie between the hash with all low bits clear and all set.
+        before, after = (lambda x: x.bitwiseAND(F.bitwise_not(mask))), (lambda x: x.bitwiseOR(mask))
+        twice = _let(F.sort_array(windows), lambda s: F.filter(s, lambda x, k: F.coalesce(F.get(s, k - 1) >= before(x), F.lit(False)) | F.coalesce(F.get(s, k + 1) <= after(x), F.lit(False))))
         found = F.sort_array(F.transform(twice, lambda x: x.bitwiseAND(mask)))
         steps = _let(found, lambda p: F.transform(p, lambda x, k: F.coalesce(F.least(x - F.get(p, k - 1), F.lit(3).cast("long")), F.lit(3).cast("long"))))
         return F.aggregate(steps, F.lit(0).cast("long"), lambda a, b: a + b)
@@ -105,12 +104,12 @@ def judge_quality(docs: DataFrame, text: str = "text") -> DataFrame:
     """
     content = F.coalesce(F.col(f"`{text}`").cast("string"), F.lit(""))
     words = words_of(content)
-    every = sorted({w for groups in COMMON_WORDS.values() for g in groups for w in g.split()})
+    every = sorted({x for groups in COMMON_WORDS.values() for g in groups for w in g.split() for x in (w, w.capitalize())})
     # One step per column that several later ones use.
     measured = docs.withColumn("found", _let(words, lambda w: F.struct(
         F.size(w).cast("long").alias("n_words"),
         repeated_words(w).alias("n_repeat_words"),
-        F.filter(F.transform(w, lambda x: F.lower(x)), lambda x: x.isin(every)).alias("common"),
+        F.transform(F.filter(w, lambda x: x.isin(every)), F.lower).alias("common"),
     ))).withColumn("spaces", count_of(content, SPACE)).withColumn("n_symbols", count_of(content, SYMBOLS).cast("long"))
     measured = measured.withColumn("n_words", F.col("found.n_words")).withColumn("word_chars", (F.length(content) - F.col("spaces")).cast("long"))
     measured = measured.withColumn("n_dup_lines", duplicate_lines(content).cast("long")).withColumn("n_repeat_words", F.col("found.n_repeat_words"))

@@ -41,7 +41,7 @@ def age_value(age: Column | str, max_age: int = MAX_AGE) -> Column:
     allowed) whose value is at most ``max_age``.
     """
     t = strip_space(age)
-    digits = t.rlike(r"^[0-9]+$")
+    digits = t.rlike(r"^[0-9]+\z")
     significant = F.regexp_replace(t, r"^0+", "")
     value = F.when(significant == "", F.lit(0)).when(F.length(significant) <= 9, significant.cast("int"))
     return F.when(digits & (value <= max_age), value)
@@ -49,35 +49,35 @@ def age_value(age: Column | str, max_age: int = MAX_AGE) -> Column:
 
 def plain_integer_text(c: Column | str) -> Column:
     """True when the text is only ASCII digits (at least one), with nothing around them."""
-    return F.coalesce(_col(c).rlike(r"^[0-9]+$"), F.lit(False))
+    return F.coalesce(_col(c).rlike(r"^[0-9]+\z"), F.lit(False))
 
 
 def lenient_amount(c: Column | str, precision: int = 14) -> Column:
     """A payment text read leniently: surrounding white space and thousands commas removed, then
     a decimal number with at most two fraction digits; null when it does not read so."""
     t = F.regexp_replace(strip_space(c), ",", "")
-    ok = t.rlike(r"^-?[0-9]+(\.[0-9]{1,2})?$")
+    ok = t.rlike(r"^-?[0-9]+(\.[0-9]{1,2})?\z")
     return F.when(ok, t.try_cast(f"decimal({precision},2)"))
 
 
 def strict_amount(c: Column | str) -> Column:
     """An amount field: optional '-', ASCII digits, optionally '.' and one or two digits; else null."""
     t = _col(c)
-    return F.when(t.rlike(r"^-?[0-9]+(\.[0-9]{1,2})?$"), t.try_cast("decimal(38,2)"))
+    return F.when(t.rlike(r"^-?[0-9]+(\.[0-9]{1,2})?\z"), t.try_cast("decimal(38,2)"))
 
 
 def signed_int_text(c: Column | str) -> Column:
     """The integer of a text that is, after stripping white space, an optional '-' and ASCII
     digits; null otherwise or when it does not fit in 32 bits."""
     t = strip_space(c)
-    return F.when(t.rlike(r"^-?[0-9]+$"), t.try_cast("int"))
+    return F.when(t.rlike(r"^-?[0-9]+\z"), t.try_cast("int"))
 
 
 def strict_date(c: Column | str, fmt: str = DATE_TEXT_FORMAT) -> Column:
     """A ``MM-dd-yyyy`` text (two-digit month and day, four-digit year, a real calendar date) as a
     date; null when it does not read so."""
     t = _col(c)
-    return F.when(t.rlike(r"^[0-9]{2}-[0-9]{2}-[0-9]{4}$"), F.try_to_date(t, fmt))
+    return F.when(t.rlike(r"^[0-9]{2}-[0-9]{2}-[0-9]{4}\z"), F.try_to_date(t, fmt))
 
 
 _MICROS_PER_DAY = 86_400_000_000

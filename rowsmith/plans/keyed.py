@@ -101,27 +101,15 @@ def kv_name_dedupe(kv_names: DataFrame) -> DataFrame:
     return g.withColumn("variants", F.col("distinct_exact") - F.col("distinct_folded"))
 
 
-def approx_heavy_keys(
-    kv_names: DataFrame, kv_scores: DataFrame, share: float = 0.01, tolerance: float = 0.002, z: float = 5.0, seed: int = 7
-) -> DataFrame:
-    """Keys holding at least ``share`` of all values, with counts within ``tolerance * N``.
-
-    Counts come from a Bernoulli sample of rate ``p = min(1, z^2 / (tolerance^2 N))``: the
-    standard error of a scaled count is at most ``tolerance * N / z``, whatever the key
-    distribution, while the shuffle shrinks to about ``z^2 / tolerance^2`` sampled rows however
-    large the tables grow. Below that size ``p`` is 1 and the counts are exact. With a sample,
-    keys are reported from ``0.75 * share``, halfway to the ``share / 2`` floor, which absorbs the
-    sampling error on both sides.
+def approx_heavy_keys(kv_names: DataFrame, kv_scores: DataFrame, share: float = 0.01) -> DataFrame:
+    """Keys holding at least ``share`` of all values, with their counts.
+
+    Counts are exact at every size: keys are counted per task before the shuffle, so a hot key sends
+    one row per task.
     """
-    keys = kv_names.select("key").unionByName(kv_scores.select("key"))
     n_total = kv_names.count() + kv_scores.count()
-    if n_total == 0:
-        return keys.select("key", F.lit(0).cast("bigint").alias("approx_values")).limit(0)
-    p = min(1.0, z * z / (tolerance * tolerance * n_total))
-    sampled = keys if p >= 1.0 else keys.sample(withReplacement=False, fraction=p, seed=seed)
-    counts = sampled.groupBy("key").agg(F.round(F.count(F.lit(1)) / F.lit(p)).cast("bigint").alias("approx_values"))
-    cut = share if p >= 1.0 else 0.75 * share
-    return counts.where(F.col("approx_values") >= F.lit(cut * n_total))
+    counts = _key_totals(kv_names, kv_scores).withColumnRenamed("values", "approx_values")
+    return counts.where(F.col("approx_values") >= F.lit(share * n_total))
 
 
 def approx_score_quantiles(kv_scores: DataFrame, accuracy: int = 10_000) -> DataFrame:

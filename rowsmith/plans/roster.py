@@ -256,10 +256,11 @@ def approx_distinct_phones_by_category(players: DataFrame, lg_k: int = HLL_LG_K)
     """Estimated distinct phones per category from a mergeable HyperLogLog sketch.
 
     Sketches are built per partition and merged, so no phone set is ever held per group; small
-    groups stay exact because the sketch keeps exact coupons until it fills.
+    groups stay exact because the sketch keeps exact coupons until it fills. Sketches skip empty
+    text, so every phone gets a character in front.
     """
     return players.groupBy("category").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("phone", lg_k)).alias("approx_phones")
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), "phone"), lg_k)).alias("approx_phones")
     )
 
 

@@ -145,3 +145,18 @@ def test_key_by_and_stamp(spark):
     fails(lambda: key_by(df, "category", ["name"]).collect(), "null category")
     assert project_fields(df, ["phone", "name"]).columns == ["phone", "name"]
     assert {r.d for r in stamp_constant(df, "d", "03-19-2020").collect()} == {"03-19-2020"}
+
+
+def test_values_may_not_end_in_a_line_end(spark):
+    from rowsmith.functions.values import plain_integer_text, strict_amount
+
+    df = spark.createDataFrame([("700\n",), ("12.50\r",), ("700",)], "v string")
+    got = df.select(plain_integer_text("v"), strict_amount("v").isNotNull()).collect()
+    assert [tuple(r) for r in got] == [(False, False), (False, False), (True, True)]
+
+
+def test_empty_phone_counts_as_a_phone(spark):
+    from rowsmith.plans.roster import approx_distinct_phones_by_category
+
+    players = spark.createDataFrame([("a", "1", p, "A") for p in ("", "x", "y", "y", None)], "name string, age string, phone string, category string")
+    assert approx_distinct_phones_by_category(players).first()["approx_phones"] == 3

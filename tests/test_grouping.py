@@ -86,20 +86,13 @@ def test_top_keys_ties_by_key(spark):
     assert [tuple(r) for r in kv_top_keys(n, s, k=3).collect()] == [(1, "c", 2), (2, "a", 1), (3, "b", 1)]
 
 
-def test_heavy_keys_sampled_within_bounds(spark, data_root):
+def test_heavy_keys_are_counted_exactly(spark, data_root):
     t = ParquetTables(spark, f"{data_root}/sf0.01")
     n, s = t("kv_names"), t("kv_scores")
-    exact = Counter(r.key for r in n.select("key").collect()) + Counter(r.key for r in s.select("key").collect())
-    total = sum(exact.values())
-    for tolerance in (0.002, 0.05):
-        got = {r.key: r.approx_values for r in approx_heavy_keys(n, s, tolerance=tolerance).collect()}
-        for k, c in exact.items():
-            if c >= 0.01 * total:
-                assert k in got
-            if c < 0.005 * total:
-                assert k not in got
-        for k, v in got.items():
-            assert abs(v - exact[k]) <= tolerance * total
+    counts = Counter(r.key for r in n.select("key").collect()) + Counter(r.key for r in s.select("key").collect())
+    total = sum(counts.values())
+    got = {r.key: r.approx_values for r in approx_heavy_keys(n, s).collect()}
+    assert got == {k: c for k, c in counts.items() if c >= 0.01 * total}
 
 
 def test_cogroup_hook_accepts_arrow_tables_and_empty_results(spark):

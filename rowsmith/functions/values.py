@@ -94,29 +94,23 @@ def utc_hour_start(ts: Column | str) -> Column:
     return F.timestamp_micros(F.floor(F.unix_micros(_col(ts)) / _MICROS_PER_HOUR) * _MICROS_PER_HOUR)
 
 
-# Unicode full case-folding mappings that lower-casing alone misses (sharp s, long s, final
-# sigma and the Latin ligatures), applied after ``lower``.
-CASE_FOLD_EXTRAS = {
-    "ß": "ss",
-    "ſ": "s",
-    "ς": "σ",
-    "ﬀ": "ff",
-    "ﬁ": "fi",
-    "ﬂ": "fl",
-    "ﬃ": "ffi",
-    "ﬄ": "ffl",
-    "ﬅ": "st",
-    "ﬆ": "st",
-}
+# Cherokee folds to its capitals, unlike every other script.
+_CHEROKEE_SMALL = "".join(map(chr, [*range(0xAB70, 0xABC0), *range(0x13F8, 0x13FE)]))
+_CHEROKEE_CAPITAL = "".join(map(chr, range(0x13A0, 0x13F6)))
+# Stands for the dotless i, which folds to itself but has a plain capital I. No text holds this noncharacter.
+_DOTLESS_I_MARK = "\uffff"
 
 
 def fold_case(c: Column | str) -> Column:
-    """Unicode case folding: ``lower`` plus the full-folding expansions in ``CASE_FOLD_EXTRAS``,
-    so that 'STRASSE', 'Straße' and 'strasse' fold alike."""
-    folded = F.lower(_col(c))
-    for src, dst in CASE_FOLD_EXTRAS.items():
-        folded = F.replace(folded, F.lit(src), F.lit(dst))
-    return folded
+    """Unicode full case folding, so that 'STRASSE', 'Straße' and 'strasse' fold alike.
+
+    Capitals bring together all letters that fold alike and expand the ligatures; lower-casing
+    them gives the folded text, except for the final sigma, the dotless i and Cherokee. The dotless
+    i is put aside in between, which also keeps the optimizer from merging the changes of case.
+    """
+    small = F.translate(F.lower(_col(c)), "ı", _DOTLESS_I_MARK)
+    capital = F.translate(F.upper(small), _DOTLESS_I_MARK, "ı")
+    return F.translate(F.lower(capital), "ς" + _CHEROKEE_SMALL, "σ" + _CHEROKEE_CAPITAL)
 
 
 def normalize_name(c: Column | str) -> Column:

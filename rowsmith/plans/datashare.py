@@ -8,14 +8,14 @@ Lines are read with the ingest's split rule (``rowsmith.functions.text``): field
 service id, line of business and billing number, field 4 the activity date, field 5 the amount.
 A *data line* is well-formed (three or more fields) and not a header.
 
-Reports that count lines first reduce copies to one row per line. That is a partial aggregate
-keyed by the line itself, so it spreads evenly whatever the data, and every later group-by
-(by LOB, BTN, day, file) is again a partial aggregate.
+Reports that count lines first reduce copies to one row per line. Lines are split before that, so
+only the line's key and the few fields a report reads are shuffled, never the raw text with its long
+notes. Every later group-by (by LOB, BTN, day, file) is a partial aggregate.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowsmith.functions.text import HEADER_FIRST_FIELD, field, with_line_parts
@@ -27,20 +27,20 @@ from rowsmith.sources import ParquetTables
 LINE_KEY = ("source_file", "line_no")
 
 
-def distinct_lines(lines: DataFrame, carry: tuple[str, ...] = ("value", "landed_at")) -> DataFrame:
-    """One row per ``(source_file, line_no)`` with the ``carry`` columns and ``copies``.
+def distinct_lines(lines: DataFrame, *columns: Column | str) -> DataFrame:
+    """One row per ``(source_file, line_no)`` with the given columns and ``copies``.
 
-    Rows sharing a line key are copies of one line, so grouping by the carried columns too gives
-    one row per line while keeping the aggregate hash-based (only a count in its buffer); picking
-    the text with ``first`` would force a sort-based aggregate. Carry only what the report reads,
-    so the scan stays pruned to those columns.
+    Rows sharing a line key are copies of one line, so grouping by the columns too gives one row
+    per line while keeping the aggregate hash-based (only a count in its buffer); picking values
+    with ``first`` would force a sort-based aggregate.
     """
-    return lines.groupBy(*LINE_KEY, *carry).agg(F.count(F.lit(1)).alias("copies"))
+    return lines.groupBy(*LINE_KEY, *columns).agg(F.count(F.lit(1)).alias("copies"))
 
 
-def data_lines(lines: DataFrame, carry: tuple[str, ...] = ("value",)) -> DataFrame:
-    """Distinct data lines with their fields: id, lob, btn, plus ``fields`` and ``carry``."""
-    return with_line_parts(distinct_lines(lines, carry)).where("data")
+def data_lines(lines: DataFrame, *columns: Column | str) -> DataFrame:
+    """Distinct data lines: their key and the given columns, which may use the line's ``fields``,
+    ``id``, ``lob`` and ``btn``. Name only what the report reads; all of it is shuffled."""
+    return with_line_parts(lines).where("data").select(*LINE_KEY, *columns).distinct()
 
 
 def split_lines_to_columns(lines: DataFrame) -> DataFrame:
@@ -76,12 +76,12 @@ def field_count_histogram(lines: DataFrame) -> DataFrame:
 
 def lob_record_counts(lines: DataFrame) -> DataFrame:
     """Distinct data lines and distinct ids per exact LOB text."""
-    return data_lines(lines).groupBy("lob").agg(F.count(F.lit(1)).alias("lines"), F.count_distinct("id").alias("ids"))
+    return data_lines(lines, "id", "lob").groupBy("lob").agg(F.count(F.lit(1)).alias("lines"), F.count_distinct("id").alias("ids"))
 
 
 def btn_amount_totals(lines: DataFrame) -> DataFrame:
     """Per non-empty BTN: distinct data lines, those with an amount, and the exact amount sum."""
-    d = data_lines(lines).where(F.col("btn") != "").withColumn("amount", strict_amount(field("fields", 5)))
+    d = data_lines(lines, "btn", strict_amount(field("fields", 5)).alias("amount")).where(F.col("btn") != "")
     return d.groupBy(F.col("btn").alias("BTN")).agg(
         F.count(F.lit(1)).alias("lines"),
         F.count("amount").alias("priced"),
@@ -91,7 +91,7 @@ def btn_amount_totals(lines: DataFrame) -> DataFrame:
 
 def btn_multi_id(lines: DataFrame) -> DataFrame:
     """BTNs shared by two or more distinct ids, with their line count and sorted LOB texts."""
-    d = data_lines(lines).where(F.col("btn") != "")
+    d = data_lines(lines, "id", "lob", "btn").where(F.col("btn") != "")
     g = d.groupBy(F.col("btn").alias("BTN")).agg(
         F.count_distinct("id").alias("ids"),
         F.count(F.lit(1)).alias("lines"),
@@ -102,15 +102,20 @@ def btn_multi_id(lines: DataFrame) -> DataFrame:
 
 def ingest_file_reconciliation(lines: DataFrame) -> DataFrame:
     """Per landed file: rows, distinct lines and how many are headers, blanks, short or data."""
-    d = with_line_parts(distinct_lines(lines))
-    blank = F.col("value") == ""
+    kind = (
+        F.when(F.col("value") == "", F.lit("blank"))
+        .when(~F.col("well_formed"), F.lit("short"))
+        .when(F.col("header"), F.lit("header"))
+        .when(F.col("data"), F.lit("data"))
+    )
+    d = distinct_lines(with_line_parts(lines), "landed_at", kind.alias("kind"))
     return d.groupBy("source_file").agg(
         F.sum("copies").alias("rows"),
         F.count(F.lit(1)).alias("lines"),
-        F.count(F.when(F.col("header"), 1)).alias("headers"),
-        F.count(F.when(blank, 1)).alias("blanks"),
-        F.count(F.when(~F.col("well_formed") & ~blank, 1)).alias("short"),
-        F.count(F.when(F.col("data"), 1)).alias("data"),
+        F.count(F.when(F.col("kind") == "header", 1)).alias("headers"),
+        F.count(F.when(F.col("kind") == "blank", 1)).alias("blanks"),
+        F.count(F.when(F.col("kind") == "short", 1)).alias("short"),
+        F.count(F.when(F.col("kind") == "data", 1)).alias("data"),
         F.min("landed_at").alias("first_landed"),
         F.max("landed_at").alias("last_landed"),
     )
@@ -118,7 +123,7 @@ def ingest_file_reconciliation(lines: DataFrame) -> DataFrame:
 
 def daily_landing_counts(lines: DataFrame) -> DataFrame:
     """Per UTC landing day: distinct lines, distinct files and raw rows."""
-    d = distinct_lines(lines, ("landed_at",)).withColumn("landed_date", utc_date("landed_at"))
+    d = distinct_lines(lines, "landed_at").withColumn("landed_date", utc_date("landed_at"))
     return d.groupBy("landed_date").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_distinct("source_file").alias("files"),
@@ -133,14 +138,14 @@ def redelivered_lines(lines: DataFrame) -> DataFrame:
 
 def repeated_line_values(lines: DataFrame) -> DataFrame:
     """Data line texts found at two or more distinct lines, and in how many files."""
-    d = data_lines(lines)
+    d = data_lines(lines, "value")
     g = d.groupBy("value").agg(F.count(F.lit(1)).alias("positions"), F.count_distinct("source_file").alias("files"))
     return g.where(F.col("positions") >= 2)
 
 
 def late_line_report(lines: DataFrame, max_lag: int = 7) -> DataFrame:
     """Data lines that landed more than ``max_lag`` days after their activity date."""
-    d = data_lines(lines, ("value", "landed_at")).withColumn("activity_date", strict_date(field("fields", 4)))
+    d = data_lines(lines, "id", "landed_at", strict_date(field("fields", 4)).alias("activity_date"))
     lag = F.datediff(utc_date("landed_at"), F.col("activity_date"))
     return d.where(F.col("activity_date").isNotNull()).select(
         "source_file", "line_no", "id", "activity_date", "landed_at", lag.cast("int").alias("lag_days")
@@ -153,7 +158,7 @@ def file_landing_lag(lines: DataFrame, max_lag: int = 7) -> DataFrame:
 
     A delivery-SLA view of the same lag the late-line report lists line by line.
     """
-    d = data_lines(lines, ("value", "landed_at")).withColumn("activity_date", strict_date(field("fields", 4)))
+    d = data_lines(lines, "landed_at", strict_date(field("fields", 4)).alias("activity_date"))
     lag = F.datediff(utc_date("landed_at"), F.col("activity_date"))
     dated = d.where(F.col("activity_date").isNotNull()).select("source_file", lag.alias("lag"))
     return dated.groupBy("source_file").agg(
@@ -183,7 +188,7 @@ def approx_distinct_btn_by_lob(lines: DataFrame, lg_k: int = HLL_LG_K) -> DataFr
 def ingest_delta_ids(lines: DataFrame, records: DataFrame) -> DataFrame:
     """Each id of the landed data lines as new or existing (already in the records), with its
     number of distinct data lines."""
-    per_id = data_lines(lines).groupBy("id").agg(F.count(F.lit(1)).alias("lines"))
+    per_id = data_lines(lines, "id").groupBy("id").agg(F.count(F.lit(1)).alias("lines"))
     known = records.select(F.col("VGT_Datashare_ID").alias("_known")).distinct()
     joined = per_id.join(known, per_id["id"] == known["_known"], "left")
     status = F.when(F.col("_known").isNull(), F.lit("new")).otherwise(F.lit("existing"))
@@ -198,7 +203,7 @@ def line_id_conflicts(lines: DataFrame) -> DataFrame:
     line_no). Versions are counted from per-(id, LOB, BTN) partial aggregates, and the kept line
     is a running ``max`` per id, so a heavily resent id is never collected.
     """
-    d = data_lines(lines, ("value", "landed_at"))
+    d = data_lines(lines, "id", "lob", "btn", "landed_at")
     per_version = d.groupBy("id", "lob", "btn").agg(
         F.count(F.lit(1)).alias("n"), F.max(F.struct("landed_at", "source_file", "line_no")).alias("last")
     )
@@ -376,13 +381,12 @@ def run_datashare_latest_records(spark: SparkSession, tables_dir: str) -> DataFr
     return latest_records(_t(spark, tables_dir)("datashare_records"))
 
 
-def stamped_data_lines(lines: DataFrame, ingestion_date: str = "03-19-2020") -> DataFrame:
-    """Fields 1-3 of every well-formed line (repeats kept) stamped with an ingestion date; lines
-    with fewer than three fields are left out rather than failing."""
-    parts = with_line_parts(lines).where("well_formed")
-    cols = parts.select(F.col("id").alias("VGT_Datashare_ID"), F.col("lob").alias("LOB"), F.col("btn").alias("BTN"))
+def stamped_lines(lines: DataFrame, ingestion_date: str = "03-19-2020") -> DataFrame:
+    """Fields 1-3 of every line (repeats kept) stamped with an ingestion date; a field that the
+    line does not have is null."""
+    cols = with_line_parts(lines).select(F.col("id").alias("VGT_Datashare_ID"), F.col("lob").alias("LOB"), F.col("btn").alias("BTN"))
     return stamp_constant(cols, "IngestionDate", ingestion_date).select("IngestionDate", "VGT_Datashare_ID", "LOB", "BTN")
 
 
 def run_stamp_constant(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stamped_data_lines(_t(spark, tables_dir)("datashare_lines"))
+    return stamped_lines(_t(spark, tables_dir)("datashare_lines"))

@@ -31,6 +31,7 @@ from rowsmith.operators.joins import (
     join_lines,
     join_types_of_row,
     keyed_join,
+    left_only,
     lookup_exactly_one,
     lookup_status,
     team_rows_by_key,
@@ -70,13 +71,16 @@ def category_join_lines(payment_categories: DataFrame, players: DataFrame, how:
     return joined.select(join_lines(joined).alias("line"))
 
 
-def four_join_lines(payment_categories: DataFrame, players: DataFrame) -> DataFrame:
-    """``(join_type, line)`` for all four join types from one full join.
+def four_join_lines(payment_categories: DataFrame, players_joined: DataFrame) -> DataFrame:
+    """``(join_type, line)`` for all four join types, from the ``right`` join of ``rate_card_join``.
 
-    Each full-join row is tagged with every join type whose output holds it: matched pairs go to
-    all four, unmatched rate-card rows to left and full, unmatched players to right and full.
+    Rate-card rows without players complete it to a full join. Each of its rows is tagged with
+    every join type whose output holds it: matched pairs go to all four, unmatched rate-card rows to
+    left and full, unmatched players to right and full.
     """
-    joined = rate_card_join(payment_categories, players, "full")
+    key = checked_key("Category", "Basepayment", message="null Category or Basepayment in rate card")
+    card = payment_categories.select(key.alias("key"), F.struct(*RATE_CARD_PAYLOAD).alias("left"))
+    joined = players_joined.unionByName(left_only(card, players_joined))
     return joined.select(F.explode(join_types_of_row()).alias("join_type"), join_lines(joined).alias("line"))
 
 

@@ -10,11 +10,12 @@ driver, never rows. A failed write leaves no named file behind.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowsmith.sinks.batches import _fs
+from rowsmith.sinks.batches import _fs, rename
 
 
 def _jpath(spark: SparkSession, path: str):
@@ -40,8 +41,7 @@ def _publish(spark: SparkSession, parts: list[str], out_dir: str, prefix: str, s
     n = len(parts)
     for i, src in enumerate(parts):
         target = f"{out_dir}/{prefix}-{i:05d}-of-{n:05d}{suffix}"
-        if not fs.rename(_jpath(spark, src), _jpath(spark, target)):
-            raise OSError(f"could not move {src} to {target}")
+        rename(spark, src, target)
         targets.append(target)
     return targets
 
@@ -139,26 +139,31 @@ def table_location(spark: SparkSession, table: str) -> str:
     rows = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()
     for r in rows:
         if r["col_name"] == "Location":
-            return r["data_type"]
+            return r["data_type"].rstrip("/")
     raise ValueError(f"table {table} has no location")
 
 
-def replace_table_contents(df: DataFrame, table: str) -> str:
-    """Atomically replace a table's contents with ``df``.
+def rewrite_table(spark: SparkSession, table: str, change: Callable[[DataFrame], DataFrame]) -> str:
+    """Atomically replace the contents of an unpartitioned Parquet table with ``change(contents)``.
 
     The new contents are written in full to a fresh folder beside the current one, and only then
     does one catalog update point the table at it, so a reader sees either the old or the new
-    contents, never a mix. The old files are left in place for readers still using them.
+    contents, never a mix. Files that were appended to the old folder in the meantime were not
+    read; they move to the new one, as if appended after the rewrite. The other old files are left
+    in place for readers still using them. Rewrites of one table must not overlap each other.
     Returns the new location.
     """
-    spark = spark_of(df)
-    current = table_location(spark, table).rstrip("/")
-    parent = current.rsplit("/", 1)[0]
-    name = table.split(".")[-1]
-    target = f"{parent}/{name}-v{uuid.uuid4().hex[:12]}"
-    columns = spark.read.table(table).columns
-    df.select(*columns).write.mode("errorifexists").parquet(target)
+    current = table_location(spark, table)
+    # Read by path: a frame of the table itself would also see files that are appended later.
+    contents = spark.read.schema(spark.read.table(table).schema).parquet(current)
+    read = {path.rsplit("/", 1)[1] for path in contents.inputFiles()}
+    target = f"{current.rsplit('/', 1)[0]}/{table.split('.')[-1]}-v{uuid.uuid4().hex[:12]}"
+    change(contents).select(*contents.columns).write.mode("errorifexists").parquet(target)
     spark.sql(f"ALTER TABLE {table} SET LOCATION '{target}'")
+    for path in _part_files(spark, current):
+        name = path.rsplit("/", 1)[1]
+        if name not in read:
+            rename(spark, path, f"{target}/{name}")
     spark.sql(f"REFRESH TABLE {table}")
     return target
 
@@ -174,7 +179,7 @@ __all__ = [
     "create_parquet_table",
     "append_by_name",
     "read_text_files",
-    "replace_table_contents",
+    "rewrite_table",
     "table_location",
     "write_text_files",
     "write_text_groups",

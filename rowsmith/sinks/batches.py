@@ -38,6 +38,18 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file or folder in one atomic step; ``target`` must not exist, its parent must."""
+    fs, p = _fs(spark, source)
+    if not fs.rename(p, spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target)):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    fs, p = _fs(spark, path)
+    fs.mkdirs(p)
+
+
 def remove_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder this job created earlier in the same run (never an input)."""
     fs, p = _fs(spark, path)
@@ -59,8 +71,7 @@ def move_parts(spark: SparkSession, staged: str, target_dir: str, tag: str) -> i
         target = jvm.org.apache.hadoop.fs.Path(f"{target_dir}/part-{tag}-{name[5:]}")
         if fs.exists(target):
             continue
-        if not fs.rename(status.getPath(), target):
-            raise OSError(f"could not move {name} to {target_dir}")
+        rename(spark, status.getPath().toString(), target.toString())
         moved += 1
     return moved
 

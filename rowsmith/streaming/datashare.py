@@ -18,14 +18,16 @@ results use Spark's file sink, whose metadata log makes them exactly-once by its
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rowsmith.functions.text import field, with_line_parts
 from rowsmith.functions.values import strict_amount, strict_date, utc_hour_start
 from rowsmith.plans.ingest import DEFAULT_INGESTION_DATE, TARGET_COLUMNS, classify
-from rowsmith.sinks import replace_table_contents, table_location
+from rowsmith.sinks import rewrite_table, table_location
 from rowsmith.session import new_work_dir
 from rowsmith.sinks.batches import publish_once, read_published
 from rowsmith.sources import ParquetTables
@@ -68,8 +70,9 @@ def _latest(changes: DataFrame, key: list[str]) -> DataFrame:
     return changes.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn", "_batch")
 
 
-def _distinct_data_lines(stream: DataFrame) -> DataFrame:
-    return with_line_parts(stream.dropDuplicates(LINE_KEY)).where("data")
+def _distinct_data_lines(stream: DataFrame, *columns: Column | str) -> DataFrame:
+    """Distinct data lines: their key and the given columns, so no raw text is shuffled."""
+    return with_line_parts(stream).where("data").select(*LINE_KEY, *columns).dropDuplicates(LINE_KEY)
 
 
 # ---------------------------------------------------------------- per-day amounts
@@ -77,8 +80,8 @@ def _distinct_data_lines(stream: DataFrame) -> DataFrame:
 
 def start_activity_daily_amounts(stream: DataFrame, state_dir: str, available_now: bool = True) -> StreamingQuery:
     """Running lines and exact amount per (activity day, LOB); late lines update their day."""
-    d = _distinct_data_lines(stream).select(
-        strict_date(field("fields", 4)).alias("activity_date"), F.col("lob"), strict_amount(field("fields", 5)).alias("amount")
+    d = _distinct_data_lines(
+        stream, strict_date(field("fields", 4)).alias("activity_date"), "lob", strict_amount(field("fields", 5)).alias("amount")
     ).where(F.col("activity_date").isNotNull() & F.col("amount").isNotNull())
     agg = d.groupBy("activity_date", "lob").agg(
         F.count(F.lit(1)).alias("lines"), F.sum("amount").cast("decimal(22,2)").alias("amount")
@@ -103,7 +106,7 @@ def start_lob_hourly_counts(stream: DataFrame, state_dir: str, available_now: bo
     Counting per id (rather than per hour and LOB directly) keeps each state entry small; the
     per-(hour, LOB) line and id counts are one aggregate over the final per-id state.
     """
-    d = _distinct_data_lines(stream).select(utc_hour_start("landed_at").alias("window_start"), "lob", "id")
+    d = _distinct_data_lines(stream, utc_hour_start("landed_at").alias("window_start"), "lob", "id")
     agg = d.groupBy("window_start", "lob", "id").agg(F.count(F.lit(1)).alias("lines"))
     writer = agg.writeStream.outputMode("update").foreachBatch(_changelog_writer(state_dir, "hourly_ids"))
     return _start(writer, state_dir, "hourly_ids", available_now)
@@ -126,8 +129,8 @@ def start_lob_counts_watermarked(stream: DataFrame, out_dir: str, state_dir: str
     operators (de-duplication, then the window count), a row is judged late against the watermark
     of the previous micro-batch.
     """
-    watermarked = stream.withWatermark("landed_at", lateness).dropDuplicatesWithinWatermark(LINE_KEY)
-    d = with_line_parts(watermarked).where("data")
+    lines = with_line_parts(stream.withWatermark("landed_at", lateness)).where("data")
+    d = lines.select(*LINE_KEY, "landed_at", "lob").dropDuplicatesWithinWatermark(LINE_KEY)
     agg = d.groupBy(F.window("landed_at", "1 hour").alias("w"), F.col("lob")).agg(F.count(F.lit(1)).alias("lines"))
     out = agg.select(F.col("w.start").alias("window_start"), "lob", "lines")
     writer = out.writeStream.outputMode("append").format("parquet").option("path", out_dir)
@@ -166,9 +169,12 @@ def first_arrival_ids(spark: SparkSession, state_dir: str) -> DataFrame:
 
 
 def start_unknown_id_lines(stream: DataFrame, records: DataFrame, out_dir: str, state_dir: str, available_now: bool = True) -> StreamingQuery:
-    """Distinct data lines whose id is not in ``records`` (a static table read once)."""
-    known = records.select(F.col("VGT_Datashare_ID").alias("id")).distinct()
-    d = _distinct_data_lines(stream).join(known, "id", "left_anti").select("source_file", "line_no", "id", "landed_at")
+    """Distinct data lines whose id is not in ``records``, which is read once, before the stream starts."""
+    spark = stream.sparkSession
+    known_dir = f"{state_dir}/known_ids/{uuid.uuid4().hex[:12]}"
+    records.select(F.col("VGT_Datashare_ID").alias("id")).distinct().write.parquet(known_dir)
+    known = spark.read.parquet(known_dir)
+    d = _distinct_data_lines(stream, "id", "landed_at").join(known, "id", "left_anti").select("source_file", "line_no", "id", "landed_at")
     writer = d.writeStream.outputMode("append").format("parquet").option("path", out_dir)
     return _start(writer, state_dir, "unknown_ids", available_now)
 
@@ -192,8 +198,6 @@ def start_text_ingest(
     kept in a changelog for ``text_ingest_results``.
     """
     spark = stream.sparkSession
-    target_dir = table_location(spark, target_table).rstrip("/")
-    quarantine_dir = table_location(spark, quarantine_table).rstrip("/")
     target_cols = spark.read.table(target_table).columns
     q_cols = spark.read.table(quarantine_table).columns
     lines = stream.dropDuplicates(LINE_KEY)
@@ -206,8 +210,9 @@ def start_text_ingest(
             tag = f"b{batch_id:012d}"
             appended = classified.where(F.col("status") == "appended")
             quarantined = classified.where(F.col("status") == "quarantined").withColumn("reason", F.lit("too_few_fields"))
-            publish_once(appended.select(*target_cols), f"{state_dir}/publish/target", tag, target_dir)
-            publish_once(quarantined.select(*q_cols), f"{state_dir}/publish/quarantine", tag, quarantine_dir)
+            # A rewrite moves a table to a new folder, so the folder is looked up for each micro-batch.
+            publish_once(appended.select(*target_cols), f"{state_dir}/publish/target", tag, table_location(spark, target_table))
+            publish_once(quarantined.select(*q_cols), f"{state_dir}/publish/quarantine", tag, table_location(spark, quarantine_table))
             outcome = classified.select("source_file", "line_no", "status", *TARGET_COLUMNS).withColumn("_batch", F.lit(batch_id).cast("bigint"))
             publish_once(outcome, f"{state_dir}/publish/outcome", tag, _changelog(state_dir, "ingest_outcome"))
         finally:
@@ -228,36 +233,38 @@ def text_ingest_results(spark: SparkSession, state_dir: str) -> DataFrame:
     return read_published(spark, _changelog(state_dir, "ingest_outcome"), schema).drop("_batch")
 
 
-def start_upsert_records(
-    stream: DataFrame, target_table: str, state_dir: str, run_date: str = DEFAULT_INGESTION_DATE, available_now: bool = True
-) -> StreamingQuery:
-    """Keep ``target_table`` holding one row per id from its newest landed line.
+UPSERT_CHANGES = "id string, landed_at timestamp, source_file string, line_no bigint, lob string, btn string, _batch bigint"
+
+
+def start_upsert_changes(stream: DataFrame, state_dir: str, available_now: bool = True) -> StreamingQuery:
+    """Keep a changelog of the newest landed line per id, for ``merge_upserts``.
 
     The running winner per id (latest landed_at, then source_file, then line_no) is a streaming
-    ``max``; each micro-batch merges the ids whose winner changed into the table with an atomic
-    rewrite. A late older line never wins, and replaying a micro-batch re-applies the same merge,
-    which changes nothing. A micro-batch whose winners already are the only rows of their ids
-    (an identical resend, or a replay) is detected by a read of just those ids and skips the
-    rewrite.
+    ``max``, so a late older line never wins.
     """
-    spark = stream.sparkSession
     d = with_line_parts(stream).where("data")
     winners = d.groupBy("id").agg(F.max(F.struct("landed_at", "source_file", "line_no", "lob", "btn")).alias("w"))
+    writer = winners.select("id", "w.*").writeStream.outputMode("update").foreachBatch(_changelog_writer(state_dir, "upsert"))
+    return _start(writer, state_dir, "upsert", available_now)
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        if batch.limit(1).count() == 0:
-            return
-        changed = batch.select("id", F.col("w.lob").alias("lob"), F.col("w.btn").alias("btn"))
-        current = spark.read.table(target_table)
-        fresh = _fresh_rows(changed, run_date)
-        touched = current.join(changed.select(F.col("id").alias("VGT_Datashare_ID")), "VGT_Datashare_ID", "left_semi")
-        touched = touched.select(*TARGET_COLUMNS)
-        if fresh.exceptAll(touched).limit(1).count() == 0 and touched.exceptAll(fresh).limit(1).count() == 0:
-            return
-        replace_table_contents(_merge_winners(current, changed, run_date), target_table)
 
-    writer = winners.writeStream.outputMode("update").foreachBatch(merge)
-    return _start(writer, state_dir, "upsert", available_now)
+def merge_upserts(spark: SparkSession, target_table: str, state_dir: str, run_date: str = DEFAULT_INGESTION_DATE) -> DataFrame:
+    """Merge the winners of the changelog into ``target_table``: one row for each winning id.
+
+    Call it after a run, or at an interval: the table is rewritten once however many micro-batches
+    there were, and not at all if every winner already is the only row of its id. Merging again
+    changes nothing. Returns the table after the merge.
+    """
+    changes = read_published(spark, _changelog(state_dir, "upsert"), UPSERT_CHANGES)
+    snapshot = new_work_dir(spark, "upsert-winners")
+    _latest(changes, ["id"]).select("id", "lob", "btn").write.parquet(snapshot)
+    winners = spark.read.parquet(snapshot)
+    fresh = _fresh_rows(winners, run_date)
+    current = spark.read.table(target_table).select(*TARGET_COLUMNS)
+    touched = current.join(winners.select(F.col("id").alias("VGT_Datashare_ID")), "VGT_Datashare_ID", "left_semi").select(*TARGET_COLUMNS)
+    if fresh.exceptAll(touched).limit(1).count() or touched.exceptAll(fresh).limit(1).count():
+        rewrite_table(spark, target_table, lambda rows: _merge_winners(rows, winners, run_date))
+    return spark.read.table(target_table)
 
 
 def _fresh_rows(winners: DataFrame, run_date: str) -> DataFrame:
@@ -325,6 +332,7 @@ __all__ = [
     "activity_daily_amounts",
     "first_arrival_ids",
     "lob_hourly_counts",
+    "merge_upserts",
     "read_lines_stream",
     "start_activity_daily_amounts",
     "start_first_arrival_ids",
@@ -332,6 +340,6 @@ __all__ = [
     "start_lob_hourly_counts",
     "start_text_ingest",
     "start_unknown_id_lines",
-    "start_upsert_records",
+    "start_upsert_changes",
     "text_ingest_results",
 ]

@@ -75,6 +75,13 @@ def test_stratified_sample_bounds(spark, data_root):
     assert Counter(tuple(r) for r in other) != Counter(tuple(r) for r in sample)
 
 
+def test_equal_rows_are_drawn_independently(spark, scratch):
+    n, f = 20_000, 0.01
+    spark.range(n).selectExpr("'Ann' name", "'30' age", "'1' phone", "'A' category").write.parquet(f"{scratch}/players")
+    drawn = stratified_player_sample(spark.read.parquet(f"{scratch}/players"), f).count()
+    assert abs(drawn - f * n) <= 4 * math.sqrt(f * n * (1 - f)) + 1
+
+
 @pytest.mark.parametrize("order", ["rising", "falling", "random"])
 def test_long_chains_settle_in_few_rounds(spark, monkeypatch, order):
     n = 1000

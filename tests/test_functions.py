@@ -126,6 +126,13 @@ def test_normalizers(spark):
     assert [r.c for r in rows] == ["SEMI_PRO", "U16", "GOLD", "A_B"]
 
 
+def test_every_character_folds(spark):
+    chars = [chr(i) for i in range(1, 0x110000) if not 0xD800 <= i < 0xE000 and chr(i).isalpha()]
+    chars = [c for c in chars if c.casefold() != c or c.lower() != c or c.upper() != c]
+    rows = spark.createDataFrame([(c,) for c in chars + ["ΟΔΟΣ", "ıI", "µm"]], "c string").select("c", fold_case("c").alias("f")).collect()
+    assert [r.c for r in rows if r.f != r.c.casefold()] == []
+
+
 def test_jvm_split_helper_is_java_like():
     assert jvm_split("a,b,,") == ["a", "b"]
     assert jvm_split(",,555") == ["", "", "555"]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from rowsmith.operators.joins import join_lines, keyed_join
 from rowsmith.operators.sizing import fits_rows
 from rowsmith.plans.exports import four_join_export
-from rowsmith.plans.roster import category_join_lines, four_join_counts, four_join_lines, run_four_join_counts
+from rowsmith.plans.roster import category_join_lines, four_join_counts, four_join_lines, rate_card_join, run_four_join_counts
 
 MATCHED = ["A, 700, Asha, 30, 111", "A, 700, Ben, null, 222", "B, 500, Cleo, 25, 222", "B, 550, Cleo, 25, 222"]
 LEFT_ONLY = ["C, 300, "]
@@ -76,7 +76,7 @@ def test_null_rate_card_key_or_payment_fails(spark, row, how):
 
 def test_four_join_lines_and_counts(roster):
     card, players = roster
-    rows = four_join_lines(card, players).collect()
+    rows = four_join_lines(card, rate_card_join(card, players, "right")).collect()
     got = {jt: Counter(r.line for r in rows if r.join_type == jt) for jt in EXPECTED}
     assert got == {jt: Counter(v) for jt, v in EXPECTED.items()}
     counts = {r.join_type: r.lines for r in four_join_counts(card, players).collect()}

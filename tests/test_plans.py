@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 
 from helpers import bag, plan
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from rowsmith.operators.joins import lookup_exactly_one
 from rowsmith.operators.udf import flat_map_columns, flat_map_rows
+from rowsmith.plans import datashare
 from rowsmith.plans.datashare import run_lob_record_counts, split_lines_to_columns
+from rowsmith.plans.exports import four_join_export
 from rowsmith.plans.ingest import ingest_rows
 from rowsmith.plans.keyed import cogroup_lines
 from rowsmith.plans.roster import category_join_lines, lookup_lines, player_name_tokens
@@ -67,3 +72,37 @@ def test_flat_map_rows_may_emit_zero_rows(spark):
     df = spark.createDataFrame([(1,), (2,), (3,)], "x int")
     out = flat_map_rows(df, lambda row: [(row["x"], k) for k in range(row["x"] - 1)], "x int, k int")
     assert bag(out) == Counter({(2, 0): 1, (3, 0): 1, (3, 1): 1})
+
+
+def test_reports_shuffle_fields_not_raw_lines(spark, data_root):
+    t = ParquetTables(spark, f"{data_root}/sf0.001")
+    lines, records = t("datashare_lines"), t("datashare_records")
+    reports = [datashare.lob_record_counts(lines), datashare.btn_amount_totals(lines), datashare.btn_multi_id(lines),
+               datashare.ingest_file_reconciliation(lines), datashare.late_line_report(lines), datashare.file_landing_lag(lines),
+               datashare.line_id_conflicts(lines), datashare.ingest_delta_ids(lines, records)]
+    for report in reports:
+        keys = [line for line in plan(report).splitlines() if "HashAggregate(keys=" in line or "Exchange hashpartitioning" in line]
+        assert keys and not [line for line in keys if re.search(r"\bvalue#", line.split("functions=")[0])]
+
+
+def test_strict_lookup_shuffles_each_side_once(spark, data_root):
+    t = ParquetTables(spark, f"{data_root}/sf0.001")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan(lookup_exactly_one(t("players"), t("player_teams"), "phone", "phone", "city"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert text.count("Exchange hashpartitioning") == 2
+
+
+def test_four_join_export_reads_each_input_once(spark, data_root, scratch, monkeypatch):
+    t = ParquetTables(spark, f"{data_root}/sf0.001")
+    scans = []
+    for kind, name in ((DataFrameWriter, "parquet"), (DataFrameWriter, "text")):
+        write = getattr(kind, name)
+        monkeypatch.setattr(kind, name, lambda self, path, write=write: (scans.append(plan(self._df)), write(self, path))[1])
+    four_join_export(t("payment_categories"), t("players"), scratch)
+    text = "\n".join(scans)
+    assert len(re.findall(r"FileScan.*sf0.001/players", text)) == 1
+    assert len(re.findall(r"FileScan.*sf0.001/payment_categories", text)) == 1

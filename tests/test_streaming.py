@@ -59,8 +59,8 @@ def test_daily_amounts_restart(spark, landing, scratch):
     land(parts, folder, 4)
     run(streams.start_activity_daily_amounts(stream(spark, folder), state))
     got = norm(streams.activity_daily_amounts(spark, state))
-    d = datashare.data_lines(lines).select(
-        strict_date(field("fields", 4)).alias("activity_date"), "lob", strict_amount(field("fields", 5)).alias("amount")
+    d = datashare.data_lines(
+        lines, strict_date(field("fields", 4)).alias("activity_date"), "lob", strict_amount(field("fields", 5)).alias("amount")
     ).where("activity_date IS NOT NULL AND amount IS NOT NULL")
     want = norm(d.groupBy("activity_date", "lob").agg(F.count(F.lit(1)), F.sum("amount").cast("decimal(22,2)")))
     assert got == want
@@ -72,7 +72,7 @@ def test_first_arrival_and_hourly_counts(spark, landing, scratch):
     state = f"{scratch}/state"
     run(streams.start_first_arrival_ids(stream(spark, folder), state))
     run(streams.start_lob_hourly_counts(stream(spark, folder), state))
-    d = datashare.data_lines(lines, ("value", "landed_at"))
+    d = datashare.data_lines(lines, "id", "lob", "btn", "landed_at")
     first = d.groupBy("id").agg(F.min(F.struct("landed_at", "source_file", "line_no", "lob", "btn")).alias("f")).select(
         "id", "f.source_file", "f.line_no", "f.landed_at", "f.lob", "f.btn"
     )
@@ -99,15 +99,38 @@ def test_text_ingest_restart_never_repeats(spark, landing, scratch):
     assert streams.text_ingest_results(spark, state).count() == distinct.count()
 
 
+def test_rewrite_between_micro_batches_loses_nothing(spark, scratch):
+    create_parquet_table(spark.createDataFrame([], "IngestionDate string, VGT_Datashare_ID string, LOB string, BTN string"),
+                         "moved_target", f"{scratch}/target")
+    create_parquet_table(spark.createDataFrame([], ingest.QUARANTINE_SCHEMA), "moved_quarantine", f"{scratch}/quarantine")
+    folder = f"{scratch}/landing"
+    for i in range(2):
+        row = (f"f{i}", 1, f"{i},a,x", dt.datetime(2026, 1, 1))
+        spark.createDataFrame([row], streams.LINES_SCHEMA).coalesce(1).write.parquet(f"{folder}/batch={i}")
+    publish = streams.publish_once
+
+    def compact_first(df, state_dir, tag, target_dir):
+        publish(df, state_dir, tag, target_dir)
+        if tag == "b000000000000" and state_dir.endswith("/outcome"):
+            ingest.compact_records("moved_target", spark)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(streams, "publish_once", compact_first)
+        run(streams.start_text_ingest(stream(spark, folder), "moved_target", "moved_quarantine", f"{scratch}/state"))
+    assert bag(spark.read.table("moved_target"), "VGT_Datashare_ID") == Counter({"0": 1, "1": 1})
+
+
 def test_upsert_stream_matches_batch_merge(spark, landing, scratch, data_root):
     lines, parts, folder = landing
     records = ParquetTables(spark, f"{data_root}/sf0.001")("datashare_records")
     create_parquet_table(records, "stream_records", f"{scratch}/records")
     state = f"{scratch}/state"
     land(parts, folder, 2)
-    run(streams.start_upsert_records(stream(spark, folder), "stream_records", state))
+    run(streams.start_upsert_changes(stream(spark, folder), state))
+    streams.merge_upserts(spark, "stream_records", state)
     land(parts, folder, 4)
-    run(streams.start_upsert_records(stream(spark, folder), "stream_records", state))
+    run(streams.start_upsert_changes(stream(spark, folder), state))
+    streams.merge_upserts(spark, "stream_records", state)
     assert norm(spark.read.table("stream_records")) == norm(ingest.upserted_records(lines, records))
 
 
@@ -124,7 +147,9 @@ def test_watermarked_counts_write_finished_windows(spark, landing, scratch):
     out = f"{scratch}/windows"
     run(streams.start_lob_counts_watermarked(stream(spark, folder), out, f"{scratch}/state"))
     got = spark.read.schema("window_start timestamp, lob string, lines bigint").parquet(out)
-    assert got.count() >= 0
+    hours = datashare.data_lines(lines, "lob", "landed_at").groupBy(utc_hour_start("landed_at").alias("window_start"), "lob").count()
+    assert got.count() > 0
+    assert got.join(hours, ["window_start", "lob"]).where("lines <= count").count() == got.count()
     assert got.groupBy("window_start", "lob").count().where("count > 1").count() == 0
 
 
@@ -181,10 +206,12 @@ def test_upsert_stream_skips_rewrites_that_change_nothing(spark, landing, scratc
     records = ParquetTables(spark, f"{data_root}/sf0.001")("datashare_records")
     create_parquet_table(records, "skip_records", f"{scratch}/records")
     land(parts, folder, 4)
-    run(streams.start_upsert_records(stream(spark, folder), "skip_records", f"{scratch}/state-1"))
+    run(streams.start_upsert_changes(stream(spark, folder), f"{scratch}/state-1"))
+    streams.merge_upserts(spark, "skip_records", f"{scratch}/state-1")
     location = table_location(spark, "skip_records")
     before = norm(spark.read.table("skip_records"))
     lines.coalesce(1).write.parquet(f"{scratch}/resend/batch=0")
-    run(streams.start_upsert_records(stream(spark, f"{scratch}/resend"), "skip_records", f"{scratch}/state-2"))
+    run(streams.start_upsert_changes(stream(spark, f"{scratch}/resend"), f"{scratch}/state-2"))
+    streams.merge_upserts(spark, "skip_records", f"{scratch}/state-2")
     assert table_location(spark, "skip_records") == location
     assert norm(spark.read.table("skip_records")) == before

@@ -70,6 +70,19 @@ def test_similar_documents_match_brute_force(near_copies, monkeypatch, short_lis
     assert got == expected_groups(near_copies.collect())
 
 
+@pytest.mark.parametrize("copies", [1, 12])
+def test_copies_with_added_text_are_linked(spark, copies):
+    pick = random.Random(4)
+    texts = []
+    for _ in range(60):
+        text = [f"w{pick.randrange(10**6)}" for _ in range(84)]
+        texts.append(" ".join(text))
+        texts += [" ".join([*text, *(f"w{pick.randrange(10**6)}" for _ in range(pick.randint(1, 26)))]) for _ in range(copies)]
+    docs = made_up_docs(spark, texts)
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in similar.link_similar(docs).collect()}
+    assert got == expected_groups(docs.collect())
+
+
 def expected_cuts(rows, match):
     seen, out = set(), {}
     for r in sorted(rows, key=lambda r: r.doc_id):

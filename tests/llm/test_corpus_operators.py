@@ -83,6 +83,14 @@ def test_copies_with_added_text_are_linked(spark, copies):
     assert got == expected_groups(docs.collect())
 
 
+@pytest.mark.parametrize("n_words", [12, 90])
+def test_every_text_of_a_document_is_linked(spark, n_words):
+    one, other = ([f"{x}{i}" for i in range(n_words)] for x in "ab")
+    rows = [(1, one), (2, one), (2, other), (3, [*other, "more"]), (4, one[::-1])]
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in rows], "doc_id long, text string")
+    assert {(r.doc_id, r.component_id) for r in similar.link_similar(docs).collect()} == {(1, 1), (2, 1), (3, 1), (4, 4)}
+
+
 def expected_cuts(rows, match):
     seen, out = set(), {}
     for r in sorted(rows, key=lambda r: r.doc_id):

@@ -25,9 +25,14 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    first = similar.link_similar(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Of its rows, one stays for each different text. Rows without ``doc_id`` are in no group and all stay.
+    """
+    first = similar.link_similar(docs).where("doc_id = component_id").groupBy("doc_id").agg(F.count(F.lit(1)).alias("copies"))
+    once = docs.join(first.where("copies = 1"), "doc_id", "left_semi").select(docs.columns)
+    repeated = docs.join(first.where("copies > 1"), "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id", "text"])
+    return once.union(repeated).union(docs.where("doc_id is null"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from rowsmith.llm import language, licences, mixing, neighbours, packing, quality, repeats, similar, url_filter, warc
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -91,6 +92,15 @@ def test_every_text_of_a_document_is_linked(spark, n_words):
     assert {(r.doc_id, r.component_id) for r in similar.link_similar(docs).collect()} == {(1, 1), (2, 1), (3, 1), (4, 4)}
 
 
+def test_one_row_stays_of_similar_documents(spark):
+    one, other, third = (" ".join(f"{x}{i}" for i in range(40)) for x in "abc")
+    rows = [(1, one), (1, one), (2, one), (3, other), (None, third), (None, "short")]
+    docs = spark.createDataFrame([(text, i, "s") for i, text in rows], "text string, doc_id long, source string")
+    kept = corpus_pipeline.keep_one_of_similar(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert Counter((r.doc_id, r.text) for r in kept.collect()) == Counter([(1, one), (3, other), (None, third), (None, "short")])
+
+
 def expected_cuts(rows, match):
     seen, out = set(), {}
     for r in sorted(rows, key=lambda r: r.doc_id):

@@ -1,6 +1,6 @@
 """Finding licence notices: a trained paragraph classifier, confirmed by comparison with templates.
 
-Paragraphs are lines. A multinomial logistic regression on hashed word n-grams names the licence family
+Paragraphs end at blank lines and where a line ends a sentence; other line ends only wrap them. A multinomial logistic regression on hashed word n-grams names the licence family
 of a paragraph or calls it unknown. Its probability for a family has to reach a limit that is calibrated
 on the unknown training paragraphs, and the paragraph has to contain most words of one of the family's
 notices. Only then does it count.
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from rowsmith.sources import ParquetTables
 
 UNKNOWN = "unknown"
+GPL_HEADER = "you can redistribute it and/or modify it under the terms of the GNU {} Public License as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version"
 # Short notices of each family, as they stand in headers and footers.
 NOTICES = {
     "apache-2.0": ["Licensed under the Apache License, Version 2.0", "You may not use this file except in compliance with the Apache License 2.0", "SPDX-License-Identifier: Apache-2.0"],
@@ -30,9 +31,9 @@ NOTICES = {
     "cc-by-nc": ["Licensed under CC BY-NC 4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License", "SPDX-License-Identifier: CC-BY-NC-4.0"],
     "cc-by-sa": ["Licensed under CC BY-SA 4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License", "SPDX-License-Identifier: CC-BY-SA-4.0"],
     "cc0": ["Released into the public domain under CC0 1.0", "To the extent possible under law, the author has waived all copyright, CC0 1.0 Universal", "SPDX-License-Identifier: CC0-1.0"],
-    "gpl-2.0": ["This program is licensed under the GNU General Public License, version 2", "SPDX-License-Identifier: GPL-2.0-only"],
-    "gpl-3.0": ["This work is licensed under the GNU General Public License, version 3", "SPDX-License-Identifier: GPL-3.0-or-later"],
-    "lgpl": ["This library is licensed under the GNU Lesser General Public License", "SPDX-License-Identifier: LGPL-2.1-only"],
+    "gpl-2.0": ["This program is licensed under the GNU General Public License, version 2", "SPDX-License-Identifier: GPL-2.0-only", GPL_HEADER.format("General", "2")],
+    "gpl-3.0": ["This work is licensed under the GNU General Public License, version 3", "SPDX-License-Identifier: GPL-3.0-or-later", GPL_HEADER.format("General", "3")],
+    "lgpl": ["This library is licensed under the GNU Lesser General Public License", "SPDX-License-Identifier: LGPL-2.1-only", GPL_HEADER.format("Lesser General", "2.1")],
     "mit": ["Released under the MIT License", "Licensed under the MIT license", "SPDX-License-Identifier: MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"],
     "mpl-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, version 2.0", "SPDX-License-Identifier: MPL-2.0"],
     "proprietary": ["Copyright, all rights reserved", "All rights reserved. No part of this publication may be reproduced without written permission"],
@@ -49,6 +50,8 @@ OTHER_PARAGRAPHS = [
 FRAMES = ["{}", "{}.", "Copyright 2021 the authors. {}.", "{}. See the file for details.", "Note: {} unless stated otherwise"]
 OTHER_FRAMES = ["{}", "{}.", "{}, as the paper reported.", "In the morning {}", "{}. Nobody had expected it."]
 
+# A line end that only wraps a sentence: the line does not end one, and the next line has words.
+WRAP = r"(?<=[^\s.!?*#/])[ \t\r]*\n(?=[^\p{L}\p{N}\n]*[\p{L}\p{N}])"
 TRIGGER = r"(?i)licen[cs]|copyright|permi(ssion|tted)|rights reserved|public domain|spdx|creative commons"
 FEATURES = 1 << 14
 MIN_TEMPLATE_SHARE = 0.7
@@ -103,12 +106,13 @@ def template_share(words: Column, family: Column, notices: dict[str, list[str]]
 
 def find_notices(docs: DataFrame, model: LicenceModel | None = None) -> DataFrame:
     """``(doc_id, paragraph, licence, probability, template_share, text)`` of every confirmed notice in
-    ``docs`` (``doc_id``, ``text``). ``paragraph`` counts lines from 0. Other columns are ignored, and
+    ``docs`` (``doc_id``, ``text``). ``paragraph`` counts from 0, blank ones too. Other columns are ignored, and
     null or empty texts have no notices."""
     model = model or train_model(docs.sparkSession)
     candidates = docs.select("doc_id", F.col("text").cast("string").alias("text")).where(F.col("text").rlike(TRIGGER))
-    lines = candidates.select("doc_id", F.posexplode(F.split("text", "\n")).alias("paragraph", "text")).where(F.col("text").rlike(TRIGGER))
-    scored = model.regression.transform(_with_grams(lines.withColumn("words", words_of(F.col("text"))))).withColumn("p", vector_to_array("probability"))
+    unwrapped = F.regexp_replace("text", WRAP, " ")
+    paragraphs = candidates.select("doc_id", F.posexplode(F.split(unwrapped, "\n")).alias("paragraph", "text")).where(F.col("text").rlike(TRIGGER))
+    scored = model.regression.transform(_with_grams(paragraphs.withColumn("words", words_of(F.col("text"))))).withColumn("p", vector_to_array("probability"))
     best = F.array_max(F.slice("p", 2, len(model.classes)))
     licence = F.element_at(F.array(*map(F.lit, model.classes)), (F.array_position(F.slice("p", 2, len(model.classes)), best) + 1).cast("int"))
     named = scored.withColumn("probability", best).withColumn("licence", licence).where((best >= model.least) & (best > F.col("p")[0]))

@@ -215,3 +215,23 @@ def test_licence_notices(spark):
             (4, "Copyright 2020 Jo. Licensed under the Apache License, Version 2.0.\nAll rights reserved."), (4, "")]
     got = {r.doc_id: (r.licences, r.n_notices) for r in licences.scan_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert got == {1: (["mit"], 1), 2: (["unknown"], 0), 3: (["unknown"], 0), 4: (["apache-2.0", "proprietary"], 2)}
+
+
+def licences_of(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [r.licences for r in licences.scan_licences(docs).orderBy("doc_id").collect()]
+
+
+def test_wrapped_licence_notices(spark):
+    gpl = """# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version {} of the License, or
+# (at your option) any later version.
+#
+# This program is distributed in the hope that it will be useful."""
+    bsd = """Redistribution and use in source and binary
+forms, with or without modification, are
+permitted provided that the following conditions
+are met:"""
+    chromium = "Use of this source code is\r\ngoverned by a BSD-style license\r\nthat can be found in the LICENSE file."
+    assert licences_of(spark, [gpl.format(2), gpl.format(3), bsd, chromium]) == [["gpl-2.0"], ["gpl-3.0"], ["bsd-3-clause"], ["bsd-3-clause"]]

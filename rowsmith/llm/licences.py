@@ -5,8 +5,8 @@ of a paragraph or calls it unknown. Its probability for a family has to reach a
 on the unknown training paragraphs, and the paragraph has to contain most words of one of the family's
 notices. Only then does it count.
 
-Every notice names its licence or what it permits, so paragraphs without any such word are unknown
-without being scored. Everything runs as built-in column functions and Spark's own feature transformers.
+A paragraph without any of the words that such a share of a notice cannot do without is unknown without
+being scored. Everything runs as built-in column functions and Spark's own feature transformers.
 """
 
 from __future__ import annotations
@@ -38,6 +38,15 @@ NOTICES = {
     "mpl-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, version 2.0", "SPDX-License-Identifier: MPL-2.0"],
     "proprietary": ["Copyright, all rights reserved", "All rights reserved. No part of this publication may be reproduced without written permission"],
 }
+# The same in German, French and Spanish: ways to name a licence, and reserved rights.
+LICENSED_UNDER = ["Lizenziert unter der Lizenz {}", "Veröffentlicht unter der {}-Lizenz", "Distribué sous licence {}", "Publié sous la licence {}", "Publicado bajo la licencia {}", "Distribuido bajo licencia {}"]
+LICENCE_NAMES = {
+    "apache-2.0": "Apache 2.0", "bsd-3-clause": "BSD 3-Clause", "cc-by": "CC BY 4.0", "cc-by-nc": "CC BY-NC 4.0", "cc-by-sa": "CC BY-SA 4.0", "cc0": "CC0 1.0",
+    "gpl-2.0": "GNU GPL 2", "gpl-3.0": "GNU GPL 3", "lgpl": "GNU LGPL", "mit": "MIT", "mpl-2.0": "Mozilla MPL 2.0",
+}
+for _family, _name in LICENCE_NAMES.items():
+    NOTICES[_family] += [text.format(_name) for text in LICENSED_UNDER]
+NOTICES["proprietary"] += ["Alle Rechte vorbehalten", "Tous droits réservés", "Todos los derechos reservados"]
 # Paragraphs that use the same words without granting anything.
 OTHER_PARAGRAPHS = [
     "She got her driving license last summer", "The restaurant lost its license to sell beer", "A license is needed for fishing in the river", "The museum asked for permission to open on Sundays",
@@ -45,6 +54,8 @@ OTHER_PARAGRAPHS = [
     "The source of the river lies in the mountains", "Version 2 of the plan was released in spring", "The warranty covers repairs for two years", "The pilot renewed her license and flew home",
     "Our license plate was stolen", "The city granted a permission for the parade", "They were free of charge for children", "He reserved all rooms in the hotel", "The apache helicopter landed near the village",
     "Students at MIT released a film", "Attribution of the painting is uncertain", "The work is under way and the roads are closed",
+    "Er fuhr mit der Bahn unter der Brücke hindurch", "Der Pilot verlor seine Lizenz", "Alle Kinder haben Rechte", "Tous les enfants ont des droits", "Elle a obtenu une licence de lettres sous la pluie",
+    "Todos los niños tienen derechos", "El piloto perdió la licencia bajo la lluvia", "Les places sont réservées", "Die Rechte der Bürger wurden gestärkt", "El hotel tiene cuartos reservados",
 ]
 # Put around the notices in training, since paragraphs often say more than the notice.
 FRAMES = ["{}", "{}.", "Copyright 2021 the authors. {}.", "{}. See the file for details.", "Note: {} unless stated otherwise"]
@@ -52,7 +63,8 @@ OTHER_FRAMES = ["{}", "{}.", "{}, as the paper reported.", "In the morning {}",
 
 # A line end that only wraps a sentence: the line does not end one, and the next line has words.
 WRAP = r"(?<=[^\s.!?*#/])[ \t\r]*\n(?=[^\p{L}\p{N}\n]*[\p{L}\p{N}])"
-TRIGGER = r"(?i)licen[cs]|copyright|permi(ssion|tted)|rights reserved|public domain|spdx|creative commons"
+# Words that say little about a paragraph. They only decide how many paragraphs are scored in vain.
+PLAIN_WORDS = set("a all and any at be by except file for free in is may no not of on or part source terms the this to under use version with without work you".split())
 FEATURES = 1 << 14
 MIN_TEMPLATE_SHARE = 0.7
 
@@ -92,13 +104,30 @@ def train_model(spark: SparkSession, notices: dict[str, list[str]] = NOTICES, ot
     return LicenceModel(classes, regression, min(0.9, max(0.3, highest)))
 
 
+def _own_words(notice: str) -> list[str]:
+    return sorted(set("".join(c if c.isalnum() else " " for c in notice.lower()).split()))
+
+
+def telling_words(notices: dict[str, list[str]] = NOTICES) -> list[str]:
+    """Words of which every paragraph that contains enough of some notice has at least one."""
+    found = set()
+    for own in (_own_words(text) for texts in notices.values() for text in texts):
+        missing = max(k for k in range(len(own)) if (len(own) - k) / len(own) >= MIN_TEMPLATE_SHARE)
+        found |= set(sorted(own, key=lambda w: (w in PLAIN_WORDS or w.isdigit(), -len(w), w))[: missing + 1])
+    return sorted(found)
+
+
+def may_have_notice(text: Column) -> Column:
+    return F.lower(text).rlike(rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(telling_words())})(?![\p{{L}}\p{{N}}])")
+
+
 def template_share(words: Column, family: Column, notices: dict[str, list[str]] = NOTICES) -> Column:
     """The largest share of a notice's words, over the family's notices, that ``words`` contains."""
     shares = F.lit(0.0)
     for name, texts in notices.items():
         found = []
         for text in texts:
-            own = sorted(set("".join(c if c.isalnum() else " " for c in text.lower()).split()))
+            own = _own_words(text)
             found.append(F.size(F.array_intersect(words, F.array(*map(F.lit, own)))) / len(own))
         shares = F.when(family == name, F.greatest(*found, F.lit(0.0))).otherwise(shares)
     return shares
@@ -109,9 +138,9 @@ def find_notices(docs: DataFrame, model: LicenceModel | None = None) -> DataFram
     ``docs`` (``doc_id``, ``text``). ``paragraph`` counts from 0, blank ones too. Other columns are ignored, and
     null or empty texts have no notices."""
     model = model or train_model(docs.sparkSession)
-    candidates = docs.select("doc_id", F.col("text").cast("string").alias("text")).where(F.col("text").rlike(TRIGGER))
+    candidates = docs.select("doc_id", F.col("text").cast("string").alias("text")).where(may_have_notice(F.col("text")))
     unwrapped = F.regexp_replace("text", WRAP, " ")
-    paragraphs = candidates.select("doc_id", F.posexplode(F.split(unwrapped, "\n")).alias("paragraph", "text")).where(F.col("text").rlike(TRIGGER))
+    paragraphs = candidates.select("doc_id", F.posexplode(F.split(unwrapped, "\n")).alias("paragraph", "text")).where(may_have_notice(F.col("text")))
     scored = model.regression.transform(_with_grams(paragraphs.withColumn("words", words_of(F.col("text"))))).withColumn("p", vector_to_array("probability"))
     best = F.array_max(F.slice("p", 2, len(model.classes)))
     licence = F.element_at(F.array(*map(F.lit, model.classes)), (F.array_position(F.slice("p", 2, len(model.classes)), best) + 1).cast("int"))

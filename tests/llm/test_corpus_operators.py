@@ -235,3 +235,12 @@ permitted provided that the following conditions
 are met:"""
     chromium = "Use of this source code is\r\ngoverned by a BSD-style license\r\nthat can be found in the LICENSE file."
     assert licences_of(spark, [gpl.format(2), gpl.format(3), bsd, chromium]) == [["gpl-2.0"], ["gpl-3.0"], ["bsd-3-clause"], ["bsd-3-clause"]]
+
+
+def test_licence_notices_in_other_words_and_languages(spark):
+    notices = {
+        "Published under CC BY 4.0": "cc-by", "Distributed under CC BY-NC 4.0": "cc-by-nc", "Alle Rechte vorbehalten": "proprietary", "© 2020 Tous droits réservés.": "proprietary",
+        "Todos los derechos reservados": "proprietary", "Veröffentlicht unter der MIT-Lizenz.": "mit", "Publié sous la licence Apache 2.0": "apache-2.0",
+        "Er ging mit der Lizenz unter dem Arm nach Hause": "unknown", "Tous les droits de la ville": "unknown",
+    }
+    assert licences_of(spark, notices) == [[x] for x in notices.values()]

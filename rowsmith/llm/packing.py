@@ -15,6 +15,7 @@ from __future__ import annotations
 import base64
 import functools
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -25,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from rowsmith.llm import textbytes
 from rowsmith.session import new_work_dir, ship_library
 from rowsmith.sources import ParquetTables
 
@@ -34,19 +36,35 @@ VOCABULARY = "byte_bpe_50k.tiktoken"
 # Splits text into the pieces within which byte pairs are merged.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
+# The splitter gives up on a million blanks in a row. Runs of this many are split off before.
+MANY_BLANKS = re.compile(r"[^\S\x1c-\x1f]{65536,}")
 
 TOKENS = "doc_id long, ids binary, n_tokens long, part int, part_start long"
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 
 @functools.cache
-def load_encoding(path: str):
-    """The byte-level BPE whose merge ranks are in the file at ``path``."""
+def load_encoding(path: str, pattern: str = SPLIT_PATTERN):
+    """The byte-level BPE whose merge ranks are in the file at ``path``, for words that ``pattern`` splits."""
     import tiktoken
 
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
+    return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
+
+
+def encode(text: str, vocabulary: str) -> np.ndarray:
+    """The ids of ``text``. A long run of blanks is a word of its own, except that its last blank belongs to
+    the word after it."""
+    parts, at = [], 0
+    for run in MANY_BLANKS.finditer(text):
+        last = run.end() == len(text) or text.startswith(END_OF_TEXT, run.end())
+        end = run.end() if last else run.end() - 1
+        parts.append(load_encoding(vocabulary).encode_to_numpy(text[at : run.start()], allowed_special="all"))
+        parts.append(load_encoding(vocabulary, r"\s+").encode_to_numpy(text[run.start() : end]))
+        at = end
+    parts.append(load_encoding(vocabulary).encode_to_numpy(text[at:], allowed_special="all"))
+    return np.concatenate(parts) if at else parts[0]
 
 
 def tokenize(docs: DataFrame, vocabulary: str) -> DataFrame:
@@ -54,12 +72,11 @@ def tokenize(docs: DataFrame, vocabulary: str) -> DataFrame:
     ship_library(docs.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = load_encoding(vocabulary)
         part, before = TaskContext.get().partitionId(), 0
-        for batch in batches:
+        for batch in (piece for whole in batches for piece in textbytes.pieces(whole, "text")):
             ids, counts, starts = [], [], []
             for text in batch.column("text"):
-                encoded = encoding.encode_to_numpy(text.as_py() or "", allowed_special="all")
+                encoded = encode(text.as_py() or "", vocabulary)
                 ids.append(np.append(encoded, END_OF_DOCUMENT).astype("<u4").tobytes())
                 counts.append(len(encoded) + 1)
                 starts.append(before)

@@ -1,7 +1,7 @@
 """Vectorised scans of UTF-8 text held in Arrow columns.
 
 Every function here works on one *block*: the concatenated bytes of some texts and the offsets
-that separate them. A block holds a megabyte, or one text if that is longer, so memory does
+that separate them. A block holds a quarter of a megabyte, or one text if that is longer, so memory does
 not depend on how many rows an Arrow batch carries.
 
 Hashes are polynomials modulo 2**64 over a fixed random table, which lets the hash of any
@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -48,6 +48,17 @@ def blocks(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[int, np.
         first = last
 
 
+def pieces(batch: pa.RecordBatch, column: str, limit: int = 1 << 22) -> Iterator[pa.RecordBatch]:
+    """``batch`` cut into runs of rows with at most ``limit`` bytes in ``column``, or one longer row each."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    first = 0
+    while first < len(batch):
+        before = ends[first - 1] if first else 0
+        last = max(first + 1, int(np.searchsorted(ends, before + limit, "right")))
+        yield batch.slice(first, last - first)
+        first = last
+
+
 def _power(base: int, n: int) -> np.ndarray:
     """``base ** i`` modulo 2**64 for i below ``n``."""
     known = _powers.get(base)

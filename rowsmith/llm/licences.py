@@ -1,6 +1,7 @@
 """Finding licence notices: a trained paragraph classifier, confirmed by comparison with templates.
 
-Paragraphs end at blank lines and where a line ends a sentence; other line ends only wrap them. A multinomial logistic regression on hashed word n-grams names the licence family
+Paragraphs end at blank lines and where a line ends a sentence; other line ends only wrap them. Notices are wrapped
+over several lines, but also follow each other line by line, so a wrapped paragraph is read as a whole and by line. A multinomial logistic regression on hashed word n-grams names the licence family
 of a paragraph or calls it unknown. Its probability for a family has to reach a limit that is calibrated
 on the unknown training paragraphs, and the paragraph has to contain most words of one of the family's
 notices. Only then does it count.
@@ -66,6 +67,8 @@ WRAP = r"(?<=[^\s.!?*#/])[ \t\r]*\n(?=[^\p{L}\p{N}\n]*[\p{L}\p{N}])"
 # Words that say little about a paragraph. They only decide how many paragraphs are scored in vain.
 PLAIN_WORDS = set("a all and any at be by except file for free in is may no not of on or part source terms the this to under use version with without work you".split())
 FEATURES = 1 << 14
+# Stands for a line end that only wraps; like all signs it separates words.
+WRAPPED = "\u0001"
 MIN_TEMPLATE_SHARE = 0.7
 
 
@@ -136,17 +139,21 @@ def template_share(words: Column, family: Column, notices: dict[str, list[str]]
 def find_notices(docs: DataFrame, model: LicenceModel | None = None) -> DataFrame:
     """``(doc_id, paragraph, licence, probability, template_share, text)`` of every confirmed notice in
     ``docs`` (``doc_id``, ``text``). ``paragraph`` counts from 0, blank ones too. Other columns are ignored, and
-    null or empty texts have no notices."""
+    null or empty texts have no notices. A paragraph has at most one notice of each family, and equal rows count once."""
     model = model or train_model(docs.sparkSession)
     candidates = docs.select("doc_id", F.col("text").cast("string").alias("text")).where(may_have_notice(F.col("text")))
-    unwrapped = F.regexp_replace("text", WRAP, " ")
-    paragraphs = candidates.select("doc_id", F.posexplode(F.split(unwrapped, "\n")).alias("paragraph", "text")).where(may_have_notice(F.col("text")))
+    marked = F.regexp_replace("text", WRAP, WRAPPED)
+    paragraphs = candidates.select("doc_id", F.posexplode(F.split(marked, "\n")).alias("paragraph", "whole")).where(may_have_notice(F.col("whole")))
+    lines = F.when(F.contains("whole", F.lit(WRAPPED)), F.split("whole", WRAPPED)).otherwise(F.array())
+    paragraphs = paragraphs.select("doc_id", "paragraph", F.translate("whole", WRAPPED, " ").alias("whole"), F.explode(F.concat(F.array("whole"), lines)).alias("text")).where(may_have_notice(F.col("text")))
     scored = model.regression.transform(_with_grams(paragraphs.withColumn("words", words_of(F.col("text"))))).withColumn("p", vector_to_array("probability"))
     best = F.array_max(F.slice("p", 2, len(model.classes)))
     licence = F.element_at(F.array(*map(F.lit, model.classes)), (F.array_position(F.slice("p", 2, len(model.classes)), best) + 1).cast("int"))
     named = scored.withColumn("probability", best).withColumn("licence", licence).where((best >= model.least) & (best > F.col("p")[0]))
     named = named.withColumn("template_share", template_share(F.col("words"), F.col("licence")))
-    return named.where(F.col("template_share") >= MIN_TEMPLATE_SHARE).select("doc_id", "paragraph", "licence", "probability", "template_share", "text")
+    confirmed = named.where(F.col("template_share") >= MIN_TEMPLATE_SHARE)
+    surest = F.max(F.struct("template_share", "probability")).alias("surest")
+    return confirmed.groupBy("doc_id", "paragraph", "licence", "whole").agg(surest).select("doc_id", "paragraph", "licence", "surest.probability", "surest.template_share", F.col("whole").alias("text"))
 
 
 def scan_licences(docs: DataFrame, model: LicenceModel | None = None) -> DataFrame:

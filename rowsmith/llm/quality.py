@@ -105,29 +105,31 @@ def judge_quality(docs: DataFrame, text: str = "text") -> DataFrame:
     content = F.coalesce(F.col(f"`{text}`").cast("string"), F.lit(""))
     words = words_of(content)
     every = sorted({x for groups in COMMON_WORDS.values() for g in groups for w in g.split() for x in (w, w.capitalize())})
+    taken = {c.lower() for c in docs.columns}
+    found, spaces, shares_seen, groups_seen = (next(n for n in (f"{name}{'_' * k}" for k in range(len(taken) + 1)) if n not in taken) for name in ("found", "spaces", "shares", "groups"))
     # One step per column that several later ones use.
-    measured = docs.withColumn("found", _let(words, lambda w: F.struct(
+    measured = docs.withColumn(found, _let(words, lambda w: F.struct(
         F.size(w).cast("long").alias("n_words"),
         repeated_words(w).alias("n_repeat_words"),
         F.transform(F.filter(w, lambda x: x.isin(every)), F.lower).alias("common"),
-    ))).withColumn("spaces", count_of(content, SPACE)).withColumn("n_symbols", count_of(content, SYMBOLS).cast("long"))
-    measured = measured.withColumn("n_words", F.col("found.n_words")).withColumn("word_chars", (F.length(content) - F.col("spaces")).cast("long"))
-    measured = measured.withColumn("n_dup_lines", duplicate_lines(content).cast("long")).withColumn("n_repeat_words", F.col("found.n_repeat_words"))
+    ))).withColumn(spaces, count_of(content, SPACE)).withColumn("n_symbols", count_of(content, SYMBOLS).cast("long"))
+    measured = measured.withColumn("n_words", F.col(f"{found}.n_words")).withColumn("word_chars", (F.length(content) - F.col(spaces)).cast("long"))
+    measured = measured.withColumn("n_dup_lines", duplicate_lines(content).cast("long")).withColumn("n_repeat_words", F.col(f"{found}.n_repeat_words"))
     length = F.greatest(F.length(content), F.lit(1))
     capitals, digits = count_of(content, CAPITALS), count_of(content, DIGITS)
-    shares = [x / length for x in (F.col("spaces"), capitals, digits, F.col("n_symbols"))]
-    measured = measured.withColumn("shares", F.array(*shares))
-    seen = [F.col("shares")[i] for i in range(4)]
+    shares = [x / length for x in (F.col(spaces), capitals, digits, F.col("n_symbols"))]
+    measured = measured.withColumn(shares_seen, F.array(*shares))
+    seen = [F.col(shares_seen)[i] for i in range(4)]
     seen.append(F.greatest(1 - sum(seen[1:], seen[0]), F.lit(0.0)))
     class_distance = F.least(*(divergence(seen, reference) for reference in CHARACTER_SHARES.values()))
 
     def share_of(group: str) -> Column:
-        return F.size(F.filter("found.common", lambda x: x.isin(group.split()))) / F.greatest("n_words", F.lit(1))
+        return F.size(F.filter(f"{found}.common", lambda x: x.isin(group.split()))) / F.greatest("n_words", F.lit(1))
 
     grouped = [[share_of(group) for group in groups] for groups in COMMON_WORDS.values()]
-    measured = measured.withColumn("groups", F.array(*(F.array(*g) for g in grouped)))
+    measured = measured.withColumn(groups_seen, F.array(*(F.array(*g) for g in grouped)))
     word_distance = F.least(*(
-        divergence([*(F.col("groups")[i][j] for j in range(3)), F.greatest(1 - F.col("groups")[i][0] - F.col("groups")[i][1] - F.col("groups")[i][2], F.lit(0.0))], WORD_SHARES)
+        divergence([*(F.col(groups_seen)[i][j] for j in range(3)), F.greatest(1 - F.col(groups_seen)[i][0] - F.col(groups_seen)[i][1] - F.col(groups_seen)[i][2], F.lit(0.0))], WORD_SHARES)
         for i in range(len(COMMON_WORDS))
     ))
     measured = measured.withColumn("class_distance", class_distance).withColumn("word_distance", word_distance)
@@ -135,7 +137,7 @@ def judge_quality(docs: DataFrame, text: str = "text") -> DataFrame:
     allowance = SHORT_ALLOWANCE / F.sqrt(F.greatest("n_words", F.lit(1)))
     like_prose = ((F.col("n_words") < MIN_CLASS_WORDS) | (F.col("class_distance") <= MAX_CLASS_DISTANCE + allowance)) & (
         (F.col("n_words") < MIN_COMMON_WORDS) | (F.col("word_distance") <= MAX_WORD_DISTANCE + allowance))
-    return measured.withColumn("base_failed", failed).withColumn("kept", ~failed & like_prose).drop("found", "spaces", "shares", "groups")
+    return measured.withColumn("base_failed", failed).withColumn("kept", ~failed & like_prose).drop(found, spaces, shares_seen, groups_seen)
 
 
 def run_judge_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

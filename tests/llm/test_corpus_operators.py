@@ -172,6 +172,13 @@ def test_quality_counts_match_plain_python(near_copies):
         assert r.base_failed == (len(words) < 50 or 100 * len(repeated) > 50 * len(words))
 
 
+def test_quality_keeps_columns_of_any_name(spark):
+    docs = spark.createDataFrame([(1, "some text", "a", "b", "c", "d")], "doc_id long, text string, found string, spaces string, shares string, groups string")
+    got = quality.judge_quality(docs)
+    assert got.columns[:6] == docs.columns
+    assert tuple(got.first())[2:6] == ("a", "b", "c", "d")
+
+
 def test_neighbours_match_brute_force(spark):
     numbers = np.random.default_rng(3).normal(size=(300, 8))
     numbers[50:150] = numbers[0]
@@ -237,6 +244,12 @@ are met:"""
     assert licences_of(spark, [gpl.format(2), gpl.format(3), bsd, chromium]) == [["gpl-2.0"], ["gpl-3.0"], ["bsd-3-clause"], ["bsd-3-clause"]]
 
 
+def test_neighbouring_lines_name_licences_of_their_own(spark):
+    texts = ["Code under the MIT License\nText licensed under CC BY-SA 4.0", "Code under the MIT License\nCode under the MIT License"]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert {(r.doc_id, *r.licences, r.n_notices) for r in licences.scan_licences(docs).collect()} == {(0, "cc-by-sa", "mit", 2), (1, "mit", 1)}
+
+
 def test_licence_notices_in_other_words_and_languages(spark):
     notices = {
         "Published under CC BY 4.0": "cc-by", "Distributed under CC BY-NC 4.0": "cc-by-nc", "Alle Rechte vorbehalten": "proprietary", "© 2020 Tous droits réservés.": "proprietary",

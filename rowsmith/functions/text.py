@@ -31,6 +31,37 @@ def split_fields(value: Column | str) -> Column:
     return F.when(kept == "", F.array().cast("array<string>")).otherwise(F.split(kept, ",", -1))
 
 
+# Stand for a comma and a quote inside a quoted field, and for the mark itself, while a line is split.
+_MARK = "\u0001"
+_KEPT = {_MARK: f"{_MARK}m", ",": f"{_MARK}c", '"': f"{_MARK}q"}
+
+
+def well_quoted(value: Column | str) -> Column:
+    """True when every double quote of a line encloses a whole field or is doubled inside one."""
+    parts = F.split(_col(value), '"', -1)
+    last = F.size(parts) - 1
+    # What stands between a closing and an opening quote, with the ends of the line as commas.
+    between = F.filter(F.transform(parts, lambda part, i: F.when(i % 2 == 0, F.concat(F.when(i == 0, ",").otherwise(""), part, F.when(i == last, ",").otherwise("")))), lambda part: part.isNotNull())
+    return (last == 0) | ((last % 2 == 0) & F.forall(between, lambda part: (part == "") | (part.startswith(",") & part.endswith(","))))
+
+
+def split_quoted_fields(value: Column | str) -> Column:
+    """The fields of a ``well_quoted`` line. Commas inside quotes are text and a doubled quote is one quote.
+
+    Nothing is trimmed. Empty fields at the end are dropped, quoted or not.
+    """
+    parts = F.split(F.replace(_col(value), F.lit(_MARK), F.lit(_KEPT[_MARK])), '"', -1)
+    last = F.size(parts) - 1
+    plain = F.transform(parts, lambda part, i: F.when(i % 2 == 1, F.replace(part, F.lit(","), F.lit(_KEPT[","]))).when((part == "") & (i > 0) & (i < last), _KEPT['"']).otherwise(part))
+
+    def text(kept: Column) -> Column:
+        for sign in (",", '"', _MARK):
+            kept = F.replace(kept, F.lit(_KEPT[sign]), F.lit(sign))
+        return kept
+
+    return F.transform(split_fields(F.array_join(plain, "")), text)
+
+
 def field(fields: Column | str, position: int) -> Column:
     """Field ``position`` (1-based) of a split line, null when the line is shorter."""
     return F.try_element_at(_col(fields), F.lit(position))

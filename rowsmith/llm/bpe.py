@@ -260,7 +260,8 @@ def encode_text(text: Column, vocabulary: str) -> Column:
         known = load_vocabulary(vocabulary)
         return pa.array([ids for block in _blocks(texts) for ids in known.encode(block)], pa.binary())
 
-    return encode(text.cast("string"))
+    # Declared so that Spark never encodes a text again for each use of its ids.
+    return encode.asNondeterministic()(text.cast("string"))
 
 
 def decode_ids(ids: Column, vocabulary: str) -> Column:

@@ -112,7 +112,7 @@ def scan_shard(shard: DataFrame, frequent, before, first_cycle: bool) -> DataFra
                 if len(found):
                     yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], names=["phrase", "n"])
 
-    return shard.mapInArrow(run, COUNTS).groupBy("phrase").agg(F.sum("n").alias("n"))
+    return shard.mapInArrow(run, COUNTS)
 
 
 def frequent_phrases(docs: DataFrame, least: int, shards: int, size: int = FREQUENT_BITS) -> np.ndarray:
@@ -130,7 +130,8 @@ def frequent_phrases(docs: DataFrame, least: int, shards: int, size: int = FREQU
         shard = docs.where(F.pmod(F.xxhash64("text"), F.lit(shards)) == step % shards)
         found = scan_shard(shard, known[-1], known[-1 - shards], step < shards).withColumn("since", F.lit(step))
         if waiting is not None:
-            found = found.union(waiting).groupBy("phrase").agg(F.sum("n").alias("n"), F.min("since").alias("since"))
+            found = found.union(waiting)
+        found = found.groupBy("phrase").agg(F.sum("n").alias("n"), F.min("since").alias("since"))
         found.write.parquet(f"{work}/{step}")
         found = spark.read.parquet(f"{work}/{step}")
         place = F.col("phrase").bitwiseAND(size - 1)

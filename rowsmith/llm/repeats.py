@@ -8,7 +8,7 @@ can be ordered apart from each other:
 1. *Anchors.* Of the 25-byte substrings in a 100-byte window, the one with the least hash is the
    window's anchor. Equal windows have equal anchors at equal places, wherever they occur.
 2. Only anchors that occur twice or more can belong to a repeat. The others, most of the text, are
-   dropped after a count.
+   dropped after a count. The hottest anchors are found beforehand, so that their places need no count.
 3. *Fragments.* Around each remaining anchor, the bytes of all windows that have it as their anchor
    form one fragment. Equal fragments within a task are reduced to the first before the shuffle.
 4. Fragments meet by anchor and are lined up on it. From the last column to the first, each round
@@ -30,9 +30,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 from rowsmith.llm import textbytes
 from rowsmith.operators.sizing import broadcast_if_small
@@ -41,13 +42,17 @@ from rowsmith.sources import ParquetTables
 
 MATCH_BYTES = 100
 # Fragments ordered at once in a task.
-ORDER_ROWS = 1 << 17
+ORDER_ROWS = 1 << 15
 # Windows around a frequent anchor are dealt into several fragments by their distance from it. Each has
 # the bytes that all its windows cover for a key, so that unrelated surroundings do not meet. Pairs are
 # (least occurrences, windows in a fragment); a fragment of one window meets equal strings only.
 FREQUENT_ANCHORS = [(1 << 10, 38), (1 << 16, 1)]
 
-ANCHORS = "doc_id long, anchor long, place int"
+# Anchors counted together to find hot ones, and how many of those every task knows.
+COUNTED_TOGETHER = 1 << 20
+KNOWN_HOT = 1 << 17
+
+ANCHORS = "doc_id long, anchor long, place int, level int"
 FRAGMENTS = "meet long, doc_id long, version long, first int, place int, bytes binary, length int"
 SPANS = "doc_id long, version long, begin int, end int"
 
@@ -77,19 +82,69 @@ def window_anchors(sums: np.ndarray, offsets: np.ndarray, match: int) -> tuple[n
     return hashes[place[first]], place[first], first, last
 
 
-def find_anchors(docs: DataFrame, match: int) -> DataFrame:
-    """``(doc_id, anchor, place)`` of every anchor of every text."""
+def _level(occurrences: Column) -> Column:
+    """The number of entries of FREQUENT_ANCHORS that an anchor reaches."""
+    return sum(((occurrences >= least).cast("int") for least, _ in FREQUENT_ANCHORS), F.lit(0))
+
+
+def hot_anchors(docs: DataFrame, match: int, path: str) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted hashes of the most frequent anchors, and their levels.
+
+    Anchors are counted where they occur twice within COUNTED_TOGETHER. So one that is missing here has few
+    occurrences in each part of the corpus, and counting it needs one small row for each. The counts are written to ``path``.
+    """
+
+    def repeated(held: list[np.ndarray]) -> pa.RecordBatch:
+        found, n = np.unique(np.concatenate(held), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(found[n > 1].view(np.int64)), pa.array(n[n > 1])], names=["anchor", "n"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, n = [], 0
+        for batch in batches:
+            for _, data, at in textbytes.blocks(batch.column("text")):
+                held.append(window_anchors(textbytes.prefix_sums(data), at, match)[0])
+                n += len(held[-1])
+                if n >= COUNTED_TOGETHER:
+                    yield repeated(held)
+                    held, n = [], 0
+        if held:
+            yield repeated(held)
+
+    counted = docs.select("text").mapInArrow(run, "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n"))
+    counted.where(F.col("n") >= FREQUENT_ANCHORS[0][0]).select("anchor", F.length(F.bin("n")).alias("size"), _level(F.col("n")).alias("level")).write.parquet(path)
+    counted = docs.sparkSession.read.schema("anchor long, size int, level int").parquet(path)
+    least, known = 64, 0
+    for r in sorted(counted.groupBy("size").count().collect(), key=lambda r: -r["size"]):
+        known += r["count"]
+        if known > KNOWN_HOT:
+            break
+        least = r["size"]
+    table = counted.where(F.col("size") >= least).orderBy("anchor").toArrow()
+    return table.column("anchor").to_numpy(), table.column("level").to_numpy()
+
+
+def find_anchors(docs: DataFrame, match: int, hot) -> DataFrame:
+    """``(doc_id, anchor, place, level)`` of every anchor of every text.
+
+    ``level`` is 0 unless the anchor is in ``hot``. Then nothing has to be counted any more, and ``anchor``
+    is a number that spreads its places evenly.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, levels = hot.value
         for batch in batches:
             ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
             for row, data, at in textbytes.blocks(batch.column("text")):
                 anchor, place, _, _ = window_anchors(textbytes.prefix_sums(data), at, match)
+                anchor = anchor.view(np.int64)
                 owner = np.searchsorted(at, place, "right") - 1
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids[row + owner], pa.int64()), pa.array(anchor.view(np.int64)), pa.array((place - at[owner]).astype(np.int32))],
-                    names=["doc_id", "anchor", "place"],
-                )
+                doc, place = ids[row + owner].astype(np.int64), place - at[owner]
+                level = np.zeros(len(anchor), np.int32)
+                if len(known):
+                    found = np.minimum(np.searchsorted(known, anchor), len(known) - 1)
+                    level = np.where(known[found] == anchor, levels[found], 0).astype(np.int32)
+                    anchor = np.where(level > 0, textbytes.mixed(anchor.view(np.uint64) + textbytes.mixed(doc.view(np.uint64)) + place.view(np.uint64)).view(np.int64), anchor)
+                yield pa.RecordBatch.from_arrays([pa.array(doc), pa.array(anchor), pa.array(place.astype(np.int32)), pa.array(level)], names=["doc_id", "anchor", "place", "level"])
 
     return docs.mapInArrow(run, ANCHORS)
 
@@ -250,8 +305,9 @@ def order_fragments(fragments: DataFrame, match: int) -> DataFrame:
 
 
 @F.arrow_udf(T.StructType([T.StructField("kept", T.BinaryType()), T.StructField("n_spans", T.LongType())]))
-def without_spans(texts: pa.Array, versions: pa.Array, spans: pa.Array) -> pa.Array:
-    """Each text's bytes outside the spans of its own version, and how many stretches were cut."""
+def without_spans(texts: pa.Array, versions: pa.Array, spans: pa.Array, whole: pa.Array) -> pa.Array:
+    """Each text's bytes outside the spans of its own version, and how many stretches were cut. With ``whole``,
+    what is left of characters that a cut divides goes too."""
     kept, cuts = [], []
     for row, data, at in textbytes.blocks(texts):
         for i in range(len(at) - 1):
@@ -266,7 +322,8 @@ def without_spans(texts: pa.Array, versions: pa.Array, spans: pa.Array) -> pa.Ar
                 gone = np.cumsum(depth)[:-1] > 0
                 stretches = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
                 text = text[~gone]
-            kept.append(text.tobytes())
+            left = text.tobytes()
+            kept.append(left.decode("utf-8", "ignore").encode() if stretches and whole[row + i].as_py() else left)
             cuts.append(stretches)
     return pa.StructArray.from_arrays([pa.array(kept, pa.binary()), pa.array(cuts, pa.int64())], names=["kept", "n_spans"])
 
@@ -285,15 +342,10 @@ def find_copies(docs: DataFrame, match: int) -> DataFrame:
     return one_text.join(first, "digest").where("doc_id != first").select("doc_id", "version", "size")
 
 
-@F.arrow_udf(T.StringType())
-def whole_characters(kept: pa.Array) -> pa.Array:
-    """The bytes as text. A cut can fall inside a character; what is left of such ones is dropped."""
-    return pa.array([k.as_py().decode("utf-8", "ignore") if k.is_valid else None for k in kept], pa.string())
-
-
-def remove_repeats(docs: DataFrame, match: int = MATCH_BYTES) -> DataFrame:
+def remove_repeats(docs: DataFrame, match: int = MATCH_BYTES, whole_characters: bool = False) -> DataFrame:
     """``docs`` with ``kept``, the UTF-8 bytes of ``text`` that no earlier string of ``match`` bytes
-    covers, and ``n_spans``, the stretches that were cut.
+    covers, and ``n_spans``, the stretches that were cut. A cut can fall inside a character. With
+    ``whole_characters`` what is left of such ones goes too, so that ``kept`` can be cast to a string.
 
     Earlier means a smaller ``doc_id``, or an earlier place in the same document. Every text is judged
     as it came, so a string still counts as earlier where it was cut itself. A null text is empty.
@@ -308,15 +360,16 @@ def remove_repeats(docs: DataFrame, match: int = MATCH_BYTES) -> DataFrame:
     rows = docs.select(key, text, *given).withColumn("version", F.xxhash64("text")).repartition("doc_id")
     copies = broadcast_if_small(find_copies(docs.select(key, text), match))
 
-    anchors = find_anchors(docs.select(key, text).where("doc_id is not null"), match).join(copies.select("doc_id"), "doc_id", "left_anti")
-    shared = anchors.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    level = sum(((F.col("n") >= least).cast("int") for least, _ in FREQUENT_ANCHORS), F.lit(0))
-    places = anchors.join(shared, "anchor").groupBy("doc_id").agg(F.collect_list(F.col("place").cast("long") * 4 + level).alias("places"))
+    texts = docs.select(key, text).where("doc_id is not null").join(copies.select("doc_id"), "doc_id", "left_anti")
+    hot = docs.sparkSession.sparkContext.broadcast(hot_anchors(docs.select(text), match, new_work_dir(docs.sparkSession, "anchors")))
+    anchors = find_anchors(texts, match, hot).withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("anchor")))
+    level = F.when(F.col("level") > 0, F.col("level")).otherwise(_level(F.col("n")))
+    places = anchors.where("level > 0 or n > 1").groupBy("doc_id").agg(F.collect_list(F.col("place").cast("long") * 4 + level).alias("places"))
     # Both joins with the documents are outer joins of all columns, so that they share one shuffle.
     fragments = cut_fragments(rows.join(places, "doc_id", "left"), match)
     spans = order_fragments(fragments, match).union(copies.select("doc_id", "version", F.lit(0), "size"))
     spans = spans.groupBy(F.col("doc_id").alias("cut_id")).agg(F.collect_list(F.struct("version", "begin", "end")).alias("spans"))
-    cut = rows.join(spans, F.col("doc_id") == F.col("cut_id"), "left").withColumn("cut", without_spans(F.col("text"), F.col("version"), F.col("spans")))
+    cut = rows.join(spans, F.col("doc_id") == F.col("cut_id"), "left").withColumn("cut", without_spans(F.col("text"), F.col("version"), F.col("spans"), F.lit(whole_characters)))
     return cut.select(*(F.col("text") if c == "text" else F.col(others[c]).alias(c) for c in docs.columns), "cut.kept", "cut.n_spans")
 
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowsmith.llm import language, mixing, packing, repeats, similar
@@ -18,10 +18,22 @@ from rowsmith.session import new_work_dir
 MAX_REPETITION = 1.5
 
 
+def _with_others(docs: DataFrame, *used: str) -> DataFrame:
+    """The ``used`` columns, and all others in one named ``others``, where no new column can clash with them."""
+    others = (F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(docs.columns) if c not in used)
+    return docs.select(*used, F.struct(F.lit(0), *others).alias("others"))
+
+
+def _given(docs: DataFrame, *used: str) -> list[Column]:
+    """The columns of ``docs``, taken from a frame that ``_with_others`` started."""
+    return [F.col(c) if c in used else F.col(f"others.c{i}").alias(c) for i, c in enumerate(docs.columns)]
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents in no known language: empty ones and long ones with hardly any known word."""
-    judged = language.identify_language(docs, declared="lang", host="source")
-    return judged.where("language is not null").select(docs.columns)
+    used = ("text", "lang", "source")
+    judged = language.identify_language(_with_others(docs, *used), declared="lang", host="source")
+    return judged.where("language is not null").select(_given(docs, *used))
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -37,10 +49,11 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut passages that occur earlier in the corpus; documents of which nothing is left go."""
-    cut = repeats.remove_repeats(docs)
-    text = F.when(F.col("n_spans") > 0, repeats.whole_characters(F.col("kept"))).otherwise(F.col("text"))
+    used = ("doc_id", "text", "n_chars")
+    cut = repeats.remove_repeats(_with_others(docs, *used), whole_characters=True)
+    text = F.when(F.col("n_spans") > 0, F.col("kept").cast("string")).otherwise(F.col("text"))
     left = cut.withColumn("text", text).where(F.length("text") > 0)
-    return left.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    return left.withColumn("n_chars", F.length("text").cast("long")).select(_given(docs, *used))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

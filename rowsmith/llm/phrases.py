@@ -39,6 +39,8 @@ SHARDS = 2
 NO_LANGUAGE = "und"
 # Bits in the set of frequent phrases: 8 MB.
 FREQUENT_BITS = 1 << 26
+# Occurrences that a task counts before it hands the counts on.
+COUNTED_TOGETHER = 1 << 20
 
 # Phrases do not reach across these; words end at them, spaces and tabs.
 PIECE_ENDS = np.zeros(256, bool)
@@ -92,12 +94,17 @@ def scan_shard(shard: DataFrame, frequent, before, first_cycle: bool) -> DataFra
     """Counts of the phrases that are due in ``shard``: single words in the first cycle, and longer phrases
     whose parts are in ``frequent`` now but were not in ``before``, when the shard was last scanned."""
 
+    def counted_rows(held: list[np.ndarray]) -> pa.RecordBatch:
+        found, n = np.unique(np.concatenate(held), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], names=["phrase", "n"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         now, then = frequent.value, before.value
+        due: list[np.ndarray] = []
         for batch in batches:
             languages = _language_hashes(batch.column("lang"))
             for row, data, starts, ends, text, follows in _words(batch.column("text")):
-                due, active, counted = [], None, None
+                active, counted = None, None
                 for at, hashes in _phrases(data, starts, ends, follows, languages[row + text]):
                     if active is None:
                         if first_cycle:
@@ -108,9 +115,11 @@ def scan_shard(shard: DataFrame, frequent, before, first_cycle: bool) -> DataFra
                         done = counted[last] & counted[last + 1]
                         due.append(hashes[able & ~done])
                     active, counted, shorter = _has(now, hashes), _has(then, hashes), at
-                found, n = np.unique(np.concatenate(due), return_counts=True)
-                if len(found):
-                    yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], names=["phrase", "n"])
+                if sum(map(len, due)) >= COUNTED_TOGETHER:
+                    yield counted_rows(due)
+                    due = []
+        if due:
+            yield counted_rows(due)
 
     return shard.mapInArrow(run, COUNTS)
 

@@ -1,4 +1,4 @@
-"""Comparing each row of a long ordered sequence with the one before it."""
+"""Long ordered sequences: comparing each row with the one before it, and numbering rows."""
 
 from __future__ import annotations
 
@@ -22,3 +22,17 @@ def with_previous(df: DataFrame, key: str, part: Column, order: list[str], value
     carried = last.select(key, "part", F.lag("last.row").over(Window.partitionBy(key).orderBy("part")).alias("carried"))
     compared = parted.withColumn("previous", F.lag(row).over(inside)).join(carried, [key, "part"])
     return compared.select(*df.columns, F.coalesce("previous", "carried").alias("previous"))
+
+
+def with_position(df: DataFrame, key: str, part: Column, order: list[str]) -> DataFrame:
+    """``df`` with ``position``: 1, 2, … along ``order`` (ascending, nulls first) among the rows of the same ``key``.
+
+    ``key`` and ``part`` are as in ``with_previous``: rows are numbered within their part, and only the parts' sizes
+    are added up per key.
+    """
+    parted = df.withColumn("part", F.coalesce(part.cast("long"), F.lit(-(1 << 63))))
+    earlier = Window.partitionBy(key).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = parted.groupBy(key, "part").agg(F.count(F.lit(1)).alias("size"))
+    before = sizes.select(key, "part", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("before"))
+    numbered = parted.withColumn("number", F.row_number().over(Window.partitionBy(key, "part").orderBy(*order)))
+    return numbered.join(before, [key, "part"]).select(*df.columns, (F.col("before") + F.col("number")).alias("position"))

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rowsmith.llm import textbytes
+from rowsmith.llm.url_filter import host_of
 from rowsmith.operators.sizing import broadcast_if_small
 from rowsmith.session import new_work_dir, ship_library
 from rowsmith.sources import ParquetTables
@@ -200,10 +201,43 @@ def identify_language(docs: DataFrame, text: str = "text", declared: str | None
     return fused.select("row.*", F.when(best >= MIN_PROBABILITY, language).alias("language"), best.alias("language_probability"))
 
 
-def run_identify_language(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The language of every document: ``(doc_id, language, language_probability)``.
+def _tags(html: Column) -> Column:
+    """A page cut before each ``<``: every piece but the first starts with the inside of a tag."""
+    return F.split(html, "<", -1)
+
 
-    The declared language and the source stand for the markup's declaration and the host.
+def visible_text(html: Column) -> Column:
+    """The text of a page without tags, comments, styles, scripts and character references; linear in its length.
+
+    What a script holds after a ``<`` of its own stays. Null gives null.
     """
-    docs = ParquetTables(spark, tables_dir)("documents").select("doc_id", "text", "lang", "source")
-    return identify_language(docs, declared="lang", host="source").select("doc_id", "language", "language_probability")
+    def text(piece: Column, i: Column) -> Column:
+        hidden = F.lower(F.substring(piece, 1, 6)).rlike("^(script|style|!--)")
+        return F.when(i == 0, piece).when(hidden, "").otherwise(F.regexp_replace(piece, "^[^>]*>", ""))
+
+    return F.regexp_replace(F.array_join(F.transform(_tags(html), text), " "), "&#?[A-Za-z0-9]{1,32};", " ")
+
+
+def markup_language(html: Column) -> Column:
+    """What the first ``html`` tag declares as the page's language, or null."""
+    roots = F.filter(_tags(html), lambda piece: F.lower(F.substring(piece, 1, 4)) == "html")
+    return F.nullif(F.regexp_extract(F.try_element_at(roots, F.lit(1)), r"""(?i)^html\s[^>]*?\blang\s*=\s*["']?([a-z]+(?:-[a-z0-9]+)?)""", 1), F.lit(""))
+
+
+def identify_everywhere(documents: DataFrame, pages: DataFrame) -> DataFrame:
+    """``(doc_id, page_id, language, language_probability)``: one row for each document and each page.
+
+    Pages declare a language in their markup and have a host in their address; its last label and the other pages of
+    the host and its domain count too. For documents, ``lang`` is the declared language and ``source`` stands for the host.
+    """
+    texts = documents.select("doc_id", F.lit(None).cast("long").alias("page_id"), F.col("text").cast("string"), F.col("lang").alias("declared"), F.col("source").alias("host"))
+    host = F.nullif(F.regexp_replace(host_of(F.col("url")), ":[0-9]*$", ""), F.lit(""))
+    read = pages.select(F.lit(None).cast("long").alias("doc_id"), "page_id", visible_text(F.col("html")).alias("text"), markup_language(F.col("html")).alias("declared"), host.alias("host"))
+    judged = identify_language(texts.unionByName(read), declared="declared", host="host")
+    return judged.select("doc_id", "page_id", "language", "language_probability")
+
+
+def run_identify_language(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document and every page."""
+    t = ParquetTables(spark, tables_dir)
+    return identify_everywhere(t("documents"), t("pages"))

@@ -68,6 +68,15 @@ def _part_sizes(rows: DataFrame) -> DataFrame:
     return rows.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).alias("parts"))
 
 
+def cells_in_reach(queries: np.ndarray, least: np.ndarray, pivots: np.ndarray, radius: np.ndarray) -> np.ndarray:
+    """For each query and cell, whether a member of the cell could score ``least`` or more. A cell without
+    members has the radius minus infinity."""
+    held = np.isfinite(radius)
+    bound = queries @ pivots.T + np.linalg.norm(queries, axis=1)[:, None] * np.where(held, radius, 0)
+    # One more than rounding can take away.
+    return (least[:, None] <= bound * (1 + 1e-12) + 1) & held
+
+
 def solve_locally(routed: DataFrame, blocks: DataFrame, k: int) -> DataFrame:
     """The ``k`` best of each block for each query that was sent to its cell."""
 
@@ -136,10 +145,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS
         radius = np.array([radii.get(i, -np.inf) for i in range(len(pivots))])
         for batch in batches:
             rows = batch.column("numbers").flatten().to_numpy().reshape(-1, width)
-            bound = rows @ pivots.T + np.linalg.norm(rows, axis=1)[:, None] * np.where(np.isfinite(radius), radius, 0)
             least = batch.column("least").to_numpy(zero_copy_only=False).astype(float)
-            # One more than rounding can take away.
-            wanted = (np.nan_to_num(least, nan=-np.inf)[:, None] <= bound * (1 + 1e-12) + 1) & np.isfinite(radius)
+            wanted = cells_in_reach(rows, np.nan_to_num(least, nan=-np.inf), pivots, radius)
             wanted[np.arange(len(rows)), batch.column("cell").to_numpy()] = False
             row, cell = np.nonzero(wanted)
             yield pa.RecordBatch.from_arrays([batch.column("vec_id").take(pa.array(row)), pa.array(cell, pa.int32()), _lists(rows[row])], names=["vec_id", "cell", "numbers"])

@@ -162,6 +162,27 @@ def test_languages_of_held_out_sentences(spark):
     assert language.identify_language(docs.limit(0)).count() == 0
 
 
+def test_pages_show_their_text_and_declared_language(spark):
+    html = """<!DOCTYPE html><HTML class=x lang='de-AT'><head><style>p{color:red}</style><script>var t="the";</script></head><!-- a note --><p>Caf&eacute; &amp; <b>Haus</b> 1 < 2</p>"""
+    rows = [(html,), ("plain",), ("<html><html lang=fr>",), ("<p lang=en>a",), (None,), ("",), ("<" * 100_000 + "<!--" * 100_000,)]
+    got = spark.createDataFrame(rows, "html string").select(language.visible_text(F.col("html")), language.markup_language(F.col("html"))).collect()
+    assert (got[0][0].split(), got[0][1]) == (["Caf", "Haus", "1", "2"], "de-AT")
+    assert [tuple(r) for r in got[1:3]] == [("plain", None), ("  ", None)]
+    assert got[3][1] is None and tuple(got[4]) == (None, None) and got[5][0] == ""
+
+
+def test_address_and_host_decide_where_the_text_does_not(spark):
+    # "in" is a word of several languages; only what stands around the text tells them apart.
+    german, dutch = "<p>Der Hund und die Katze sind nicht im Haus", "<p>De hond en de kat zijn niet in het huis"
+    rows = [(1, "http://a.example.de/", "<p>in"), (2, "http://a.example.nl:80/", "<p>in"), *((i, f"https://www.blog.com/{i}", german) for i in range(10, 60)), *((i, f"https://www.krant.com/{i}", dutch) for i in range(60, 110)),
+            (3, "https://www.blog.com/x", "<p>in"), (4, "https://www.krant.com/x", "<p>in"), (5, "https://new.krant.com/x", "<p>in"), (6, None, None)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    documents = spark.createDataFrame([(7, "The ship was late and the crew had to wait", None, None)], "doc_id long, text string, lang string, source string")
+    got = {(r.doc_id, r.page_id): r.language for r in language.identify_everywhere(documents, pages).collect()}
+    assert len(got) == len(rows) + 1 and got[7, None] == "en" and got[None, 6] is None
+    assert [got[None, i] for i in range(1, 6)] == ["de", "nl", "de", "nl", "nl"]
+
+
 def test_quality_counts_match_plain_python(near_copies):
     for r in quality.judge_quality(near_copies).collect():
         text = r.text or ""
@@ -194,6 +215,21 @@ def test_neighbours_match_brute_force(spark):
     assert got == want
 
 
+def test_queries_skip_cells_out_of_reach():
+    pick = np.random.default_rng(5)
+    centres = np.floor(256 * pick.normal(size=(20, 16)))
+    members = np.floor(centres[:, None] + 8 * pick.normal(size=(20, 50, 16)))
+    radius = np.linalg.norm(members - centres[:, None], axis=2).max(axis=1)
+    queries = members[:, 0]
+    scores = np.einsum("qd,cmd->qcm", queries, members)
+    least = np.sort(scores[np.arange(20), np.arange(20), 1:], axis=1)[:, -5]
+    sent = neighbours.cells_in_reach(queries, least, centres, radius)
+    assert not (~sent & (scores.max(axis=2) >= least[:, None])).any()
+    assert sent.mean() < 0.25
+    radius[3] = -np.inf
+    assert not neighbours.cells_in_reach(queries, np.full(20, -np.inf), centres, radius)[:, 3].any()
+
+
 def test_archives_round_trip(spark, scratch, monkeypatch):
     monkeypatch.setattr(warc, "CHUNK_BYTES", 1000)
     rows = [(1, "http://a.com/", "é\r\n\r\n" * 900), (2, None, "é\r\n\r\n" * 900), (3, "http://b.com/x\ny", None), (4, "u", "short"), (5, "u", "short"), (6, "u", "z" * 2500)]

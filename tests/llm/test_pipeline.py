@@ -54,13 +54,14 @@ def test_stages_without_documents(spark):
 
 
 QUERIES = {
-    "documents": [similar.run_link_similar, language.run_identify_language, quality.run_judge_quality, repeats.run_remove_repeats, licences.run_scan_licences, bpe.run_round_trip],
+    "documents": [similar.run_link_similar, quality.run_judge_quality, repeats.run_remove_repeats, licences.run_scan_licences, bpe.run_round_trip],
+    "documents pages": [language.run_identify_language],
     "pages": [warc.run_archive_round_trip, url_filter.run_judge_urls],
     None: [mixing.run_mix_sources, packing.run_pack_documents, neighbours.run_nearest_neighbours, phrases.run_mine_phrases, corpus_pipeline.run],
 }
 
 
-@pytest.mark.parametrize(("table", "query"), [(t, q) for t, queries in QUERIES.items() for q in queries], ids=lambda x: getattr(x, "__module__", x) or "rows")
-def test_queries_over_unusual_tables(spark, data_root, table, query):
+@pytest.mark.parametrize(("tables", "query"), [(t, q) for t, queries in QUERIES.items() for q in queries], ids=lambda x: getattr(x, "__module__", x) or "rows")
+def test_queries_over_unusual_tables(spark, data_root, tables, query):
     rows = query(spark, f"{data_root}/odd").count()
-    assert rows == spark.read.parquet(f"{data_root}/odd/{table}.parquet").count() if table else rows > 0
+    assert rows == sum(spark.read.parquet(f"{data_root}/odd/{t}.parquet").count() for t in tables.split()) if tables else rows > 0

@@ -41,6 +41,8 @@ NO_LANGUAGE = "und"
 FREQUENT_BITS = 1 << 26
 # Occurrences that a task counts before it hands the counts on.
 COUNTED_TOGETHER = 1 << 20
+# Bytes of text whose phrases are counted before they are spelled out.
+SPELLED_TOGETHER = 1 << 21
 
 # Phrases do not reach across these; words end at them, spaces and tabs.
 PIECE_ENDS = np.zeros(256, bool)
@@ -52,9 +54,9 @@ COUNTS = "phrase long, n long"
 NAMED = "lang string, phrase string, n_words int, n long"
 
 
-def _words(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+def _words(texts: pa.Array, limit: int = textbytes.BLOCK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """``(first row, bytes, starts, ends, text number, whether the next word follows in the same piece)`` by block."""
-    for row, data, at in textbytes.blocks(texts):
+    for row, data, at in textbytes.blocks(texts, limit):
         data = textbytes.LOWER[data]
         starts, ends, text = textbytes.words(data, at, WORD_ENDS)
         breaks = np.concatenate([[0], np.cumsum(PIECE_ENDS[data])])
@@ -163,23 +165,29 @@ def count_phrases(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
     number of all words of its language."""
     bits = docs.sparkSession.sparkContext.broadcast(frequent)
 
+    def counted_rows(lang: pa.Array, phrase: pa.Array, n_words: int, n: np.ndarray) -> pa.RecordBatch:
+        columns = [lang.cast(pa.string()), phrase.cast(pa.string()), pa.array(np.full(len(n), n_words, np.int32)), pa.array(n.astype(np.int64))]
+        return pa.RecordBatch.from_arrays(columns, names=["lang", "phrase", "n_words", "n"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            names = batch.column("lang").cast(pa.large_string())
-            languages = _language_hashes(batch.column("lang"))
-            for row, data, starts, ends, text, follows in _words(batch.column("text")):
+            named = batch.column("lang").cast(pa.large_string()).dictionary_encode()
+            languages, names = _language_hashes(batch.column("lang")), named.indices.to_numpy()
+            for row, data, starts, ends, text, follows in _words(batch.column("text"), SPELLED_TOGETHER):
                 letters = data[~WORD_ENDS[data]]
                 at = np.concatenate([[0], np.cumsum(ends - starts)])
-                words = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(at), pa.py_buffer(letters))
-                tables = [pa.table({"lang": names.take(pa.array(row + text)), "phrase": pa.nulls(len(text), pa.large_string()), "n_words": np.zeros(len(text), np.int32)})]
+                words = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(at), pa.py_buffer(letters)).dictionary_encode()
+                name, number = names[row + text], words.indices.to_numpy()
+                spoken, n = np.unique(name, return_counts=True)
+                yield counted_rows(named.dictionary.take(pa.array(spoken)), pa.nulls(len(n), pa.string()), 0, n)
                 for n_words, (first, hashes) in enumerate(_phrases(data, starts, ends, follows, languages[row + text]), 1):
                     first = first[_has(bits.value, hashes)]
-                    phrase = [words.take(pa.array(first + k)) for k in range(n_words)]
-                    phrase = pc.binary_join_element_wise(*phrase, pa.scalar(" ", pa.large_string())) if n_words > 1 else phrase[0]
-                    tables.append(pa.table({"lang": names.take(pa.array(row + text[first])), "phrase": phrase, "n_words": np.full(len(first), n_words, np.int32)}))
-                for table in tables:
-                    counted = table.group_by(["lang", "phrase", "n_words"], use_threads=False).aggregate([([], "count_all")])
-                    yield from counted.rename_columns(["lang", "phrase", "n_words", "n"]).cast(pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("n_words", pa.int32()), ("n", pa.int64())])).to_batches()
+                    # Equal phrases are equal word numbers, so each is spelled out once.
+                    table = pa.table({"lang": name[first]} | {f"word{k}": number[first + k] for k in range(n_words)})
+                    table = table.group_by(table.column_names, use_threads=False).aggregate([([], "count_all")])
+                    spelled = [words.dictionary.take(pa.array(table.column(f"word{k}").to_numpy())) for k in range(n_words)]
+                    phrase = pc.binary_join_element_wise(*spelled, pa.scalar(" ", pa.large_string()))
+                    yield counted_rows(named.dictionary.take(pa.array(table.column("lang").to_numpy())), phrase, n_words, table.column("count_all").to_numpy())
 
     return docs.mapInArrow(run, NAMED).groupBy("lang", "phrase", "n_words").agg(F.sum("n").alias("n"))
 

@@ -72,6 +72,8 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
 
 
 _SHIPPED: set[str] = set()
+# Spark hands texts to Python workers in batches of 10,000 rows, which may be gigabytes. This bounds a batch.
+BATCH_BYTES_KEY, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
 
 
 def ship_library(spark: SparkSession) -> None:
@@ -80,7 +82,11 @@ def ship_library(spark: SparkSession) -> None:
     Python UDFs defined in this package are pickled by reference, so workers must import it.
     The package is zipped on the driver and distributed with ``addPyFile``, as ``--py-files``
     would do; a cluster where the package is installed on every node loses nothing.
+
+    Where the session sets no size for the batches that workers get, it is set to ``BATCH_BYTES``.
     """
+    if spark.conf.get(BATCH_BYTES_KEY, None) is None:
+        spark.conf.set(BATCH_BYTES_KEY, BATCH_BYTES)
     sc = spark.sparkContext
     if sc.applicationId in _SHIPPED:
         return

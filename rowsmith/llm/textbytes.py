@@ -34,17 +34,15 @@ LOWER[65:91] += 32
 
 def blocks(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """``(first row, bytes, offsets)`` for runs of rows of at most ``limit`` bytes; null is empty."""
-    texts = pc.fill_null(texts, "" if pa.types.is_string(texts.type) or pa.types.is_large_string(texts.type) else b"")
-    texts = texts.cast(pa.large_binary())
-    if not len(texts):
-        return
-    bounds = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
     first = 0
     while first < len(texts):
-        last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + limit, "right")) - 1)
-        last = min(last, len(texts))
-        yield first, data[bounds[first] : bounds[last]], bounds[first : last + 1] - bounds[first]
+        before = ends[first - 1] if first else 0
+        last = max(first + 1, int(np.searchsorted(ends, before + limit, "right")))
+        # Only this block is copied, never all texts.
+        block = texts.slice(first, last - first).cast(pa.large_binary())
+        data = np.frombuffer(b"".join(block.drop_null().to_pylist()), np.uint8)
+        yield first, data, np.append(0, ends[first:last] - before)
         first = last
 
 
@@ -60,14 +58,14 @@ def pieces(batch: pa.RecordBatch, column: str, limit: int = 1 << 22) -> Iterator
 
 
 def _power(base: int, n: int) -> np.ndarray:
-    """``base ** i`` modulo 2**64 for i below ``n``."""
+    """``base ** i`` modulo 2**64 for i below ``n``. Those for blocks of the usual size are kept, longer ones are not."""
     known = _powers.get(base)
     if known is None or len(known) < n:
-        size = max(n, BLOCK_BYTES + 1)
-        known = np.full(size, base, np.uint64)
+        known = np.full(max(n, BLOCK_BYTES + 1), base, np.uint64)
         known[0] = 1
         np.multiply.accumulate(known, out=known)
-        _powers[base] = known
+        if len(known) == BLOCK_BYTES + 1:
+            _powers[base] = known
     return known[:n]
 
 
@@ -83,7 +81,9 @@ def mixed(h: np.ndarray) -> np.ndarray:
 def prefix_sums(data: np.ndarray) -> np.ndarray:
     """Running polynomial sums: entry i covers the first i bytes."""
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_TABLE[data] * _power(_BASE, len(data)), out=sums[1:])
+    terms = _TABLE[data]
+    terms *= _power(_BASE, len(data))
+    np.cumsum(terms, out=sums[1:])
     return sums
 
 

@@ -92,6 +92,16 @@ def test_every_text_of_a_document_is_linked(spark, n_words):
     assert {(r.doc_id, r.component_id) for r in similar.link_similar(docs).collect()} == {(1, 1), (2, 1), (3, 1), (4, 4)}
 
 
+def test_sketches_leave_out_unlike_pairs_only(spark):
+    pick = np.random.default_rng(5)
+    base = np.unique(pick.integers(0, 1 << 63, 700, dtype=np.uint64))
+    # The first 600 elements, with some replaced; 85 replaced ones link at 0.75, 400 are far from it. One set is longer.
+    sets = {k: np.unique(np.append(base[: 600 - k], pick.integers(0, 1 << 63, k, dtype=np.uint64))) for k in (0, 10, 85, 400, 600)} | {700: base}
+    named = spark.createDataFrame([(k, len(m), similar.sketch(m)) for k, m in sets.items()], "doc_id long, n_shingles long, sketch binary")
+    pairs = spark.createDataFrame([(0, k) for k in sets if k], "a long, b long")
+    assert {r.b for r in similar.with_near_sketches(pairs, named, 75).collect()} == {10, 85, 700}
+
+
 def test_one_row_stays_of_similar_documents(spark):
     one, other, third = (" ".join(f"{x}{i}" for i in range(40)) for x in "abc")
     rows = [(1, one), (1, one), (2, one), (3, other), (None, third), (None, "short")]

@@ -9,6 +9,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -92,6 +93,19 @@ def test_every_text_of_a_document_is_linked(spark, n_words):
     assert {(r.doc_id, r.component_id) for r in similar.link_similar(docs).collect()} == {(1, 1), (2, 1), (3, 1), (4, 4)}
 
 
+def test_repeated_elements_are_counted_without_further_copies_of_all():
+    pick = np.random.default_rng(6)
+    sets = [np.unique(pick.integers(0, 1 << 40, 1000, dtype=np.uint64)) for _ in range(500)] + [np.arange(3, dtype=np.uint64)] * 2
+    expected = {int(e): n for e, n in Counter(np.concatenate(sets).tolist()).items() if n > 1}
+    size = sum(s.nbytes for s in sets)
+    tracemalloc.start()
+    found, counts = similar.repeated_elements(sets)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert dict(zip(found.tolist(), counts.tolist(), strict=True)) == expected and not sets
+    assert peak < 1.5 * size
+
+
 def test_sketches_leave_out_unlike_pairs_only(spark):
     pick = np.random.default_rng(5)
     base = np.unique(pick.integers(0, 1 << 63, 700, dtype=np.uint64))

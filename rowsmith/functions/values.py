@@ -107,16 +107,19 @@ def fold_case(c: Column | str) -> Column:
     Capitals bring together all letters that fold alike and expand the ligatures; lower-casing
     them gives the folded text, except for the final sigma, the dotless i and Cherokee. The dotless
     i is put aside in between, which also keeps the optimizer from merging the changes of case.
+    Text of one byte a letter is ASCII, which folds by lower-casing alone.
     """
-    small = F.translate(F.lower(_col(c)), "ı", _DOTLESS_I_MARK)
+    lower = F.lower(_col(c))
+    small = F.translate(lower, "ı", _DOTLESS_I_MARK)
     capital = F.translate(F.upper(small), _DOTLESS_I_MARK, "ı")
-    return F.translate(F.lower(capital), "ς" + _CHEROKEE_SMALL, "σ" + _CHEROKEE_CAPITAL)
+    folded = F.translate(F.lower(capital), "ς" + _CHEROKEE_SMALL, "σ" + _CHEROKEE_CAPITAL)
+    return F.when(F.octet_length(_col(c)) == F.char_length(_col(c)), lower).otherwise(folded)
 
 
 def normalize_name(c: Column | str) -> Column:
     """Case-folded, surrounding white space removed, inner white-space runs collapsed to one blank."""
     collapsed = F.regexp_replace(fold_case(c), _UNICODE_SPACE_RUNS, " ")
-    return F.regexp_replace(collapsed, r"^ | $", "")
+    return F.trim(collapsed)
 
 
 def normalize_code(c: Column | str) -> Column:

@@ -313,15 +313,13 @@ def phone_share_groups(players: DataFrame) -> DataFrame:
     """Households: phones connected, transitively, by a shared normalized player name.
 
     Connected components of the phone-name graph, by randomised contraction on Spark
-    (see ``connected_components``). ``group_id`` is the smallest phone of the component.
+    (see ``connected_components``). ``group_id`` is the smallest phone of the component. Null and
+    empty names connect nothing.
     """
-    phones = players.select(F.col("phone").alias("node")).distinct()
-    names = players.select("phone", normalize_name("name").alias("nm")).where(F.col("nm").isNotNull() & (F.col("nm") != ""))
-    edges = names.select(F.col("phone").alias("node"), F.col("nm").alias("link")).distinct()
-    comp = connected_components(phones, edges)
-    sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
-    return comp.join(sizes, "component").select(
-        F.col("node").alias("phone"), F.col("component").alias("group_id"), "group_size"
+    phones = players.select(F.col("phone").alias("node"))
+    edges = players.select(F.col("phone").alias("node"), normalize_name("name").alias("link"))
+    return connected_components(phones, edges).select(
+        F.col("node").alias("phone"), F.col("component").alias("group_id"), F.col("size").alias("group_size")
     )
 
 

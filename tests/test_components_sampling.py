@@ -82,6 +82,17 @@ def test_equal_rows_are_drawn_independently(spark, scratch):
     assert abs(drawn - f * n) <= 4 * math.sqrt(f * n * (1 - f)) + 1
 
 
+def test_only_nodes_with_several_shared_links_are_contracted(spark, monkeypatch):
+    contracted = []
+    monkeypatch.setattr(components, "components_of_pairs", lambda pairs, f=components.components_of_pairs: (contracted.append(pairs.count()), f(pairs))[1])
+    edges = [(f"n{i:03d}", f"l{i % 10}") for i in range(200)] + [("n000", "l1"), ("n002", "own"), ("n003", ""), ("n004", ""), ("n005", None), (None, "l5"), (None, "l6")]
+    nodes = [(n,) for n, _ in edges] + [("alone",)]
+    found = connected_components(spark.createDataFrame(nodes, "node string"), spark.createDataFrame(edges, "node string, link string")).collect()
+    expected = {f"n{i:03d}": (f"n{0 if i % 10 == 1 else i % 10:03d}", 40 if i % 10 < 2 else 20) for i in range(200)}
+    assert sorted(tuple(r) for r in found) == sorted((n, *x) for n, x in (expected | {"alone": ("alone", 1)}).items())
+    assert contracted == [1]
+
+
 @pytest.mark.parametrize("order", ["rising", "falling", "random"])
 def test_long_chains_settle_in_few_rounds(spark, monkeypatch, order):
     n = 1000

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from rowsmith.llm import textbytes
-from rowsmith.session import new_work_dir, ship_library
+from rowsmith.session import new_work_dir, ship_library, tidy
 from rowsmith.sources import ParquetTables
 
 SEQUENCE_TOKENS = 1024
@@ -87,7 +87,7 @@ def tokenize(docs: DataFrame, vocabulary: str) -> DataFrame:
                 names=["doc_id", "ids", "n_tokens", "part", "part_start"],
             )
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, TOKENS)
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(tidy(run), TOKENS)
 
 
 def cut(tokens: DataFrame, length: int) -> DataFrame:
@@ -111,7 +111,7 @@ def cut(tokens: DataFrame, length: int) -> DataFrame:
                 names=["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"],
             )
 
-    return tokens.select("doc_id", "ids", "n_tokens", "begin").mapInArrow(run, PIECES)
+    return tokens.select("doc_id", "ids", "n_tokens", "begin").mapInArrow(tidy(run), PIECES)
 
 
 def pack_documents(docs: DataFrame, vocabulary: str, length: int = SEQUENCE_TOKENS) -> DataFrame:

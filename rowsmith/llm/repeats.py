@@ -37,7 +37,7 @@ from pyspark.sql.window import Window
 
 from rowsmith.llm import textbytes
 from rowsmith.operators.sizing import broadcast_if_small
-from rowsmith.session import new_work_dir, ship_library
+from rowsmith.session import new_work_dir, ship_library, tidy
 from rowsmith.sources import ParquetTables
 
 MATCH_BYTES = 100
@@ -110,7 +110,7 @@ def hot_anchors(docs: DataFrame, match: int, path: str) -> tuple[np.ndarray, np.
         if held:
             yield repeated(held)
 
-    counted = docs.select("text").mapInArrow(run, "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n"))
+    counted = docs.select("text").mapInArrow(tidy(run), "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n"))
     counted.where(F.col("n") >= FREQUENT_ANCHORS[0][0]).select("anchor", F.length(F.bin("n")).alias("size"), _level(F.col("n")).alias("level")).write.parquet(path)
     counted = docs.sparkSession.read.schema("anchor long, size int, level int").parquet(path)
     least, known = 64, 0
@@ -146,7 +146,7 @@ def find_anchors(docs: DataFrame, match: int, hot) -> DataFrame:
                     anchor = np.where(level > 0, textbytes.mixed(anchor.view(np.uint64) + textbytes.mixed(doc.view(np.uint64)) + place.view(np.uint64)).view(np.int64), anchor)
                 yield pa.RecordBatch.from_arrays([pa.array(doc), pa.array(anchor), pa.array(place.astype(np.int32)), pa.array(level)], names=["doc_id", "anchor", "place", "level"])
 
-    return docs.mapInArrow(run, ANCHORS)
+    return docs.mapInArrow(tidy(run), ANCHORS)
 
 
 def cut_fragments(docs: DataFrame, match: int) -> DataFrame:
@@ -206,7 +206,7 @@ def cut_fragments(docs: DataFrame, match: int) -> DataFrame:
                     names=["meet", "doc_id", "version", "first", "place", "bytes", "length"],
                 )
 
-    return docs.mapInArrow(run, FRAGMENTS)
+    return docs.mapInArrow(tidy(run), FRAGMENTS)
 
 
 def repeated_windows(group: np.ndarray, rank: np.ndarray, before: np.ndarray, texts: pa.Array, match: int) -> tuple[np.ndarray, int]:
@@ -301,7 +301,7 @@ def order_fragments(fragments: DataFrame, match: int) -> DataFrame:
         if count:
             yield _spans_of(pa.Table.from_batches(waiting), match)
 
-    return fragments.repartition("meet").sortWithinPartitions("meet").mapInArrow(run, SPANS)
+    return fragments.repartition("meet").sortWithinPartitions("meet").mapInArrow(tidy(run), SPANS)
 
 
 @F.arrow_udf(T.StructType([T.StructField("kept", T.BinaryType()), T.StructField("n_spans", T.LongType())]))

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from rowsmith.llm import textbytes
-from rowsmith.session import new_work_dir, ship_library
+from rowsmith.session import new_work_dir, ship_library, tidy
 from rowsmith.sinks.batches import remove_folder
 from rowsmith.sources import ParquetTables
 
@@ -43,6 +43,8 @@ FREQUENT_BITS = 1 << 26
 COUNTED_TOGETHER = 1 << 20
 # Bytes of text whose phrases are counted before they are spelled out.
 SPELLED_TOGETHER = 1 << 21
+# Rows that a task hands on at once. Executors hold them outside their heap.
+HANDED_ON = 1 << 16
 
 # Phrases do not reach across these; words end at them, spaces and tabs.
 PIECE_ENDS = np.zeros(256, bool)
@@ -59,16 +61,16 @@ def _words(texts: pa.Array, limit: int = textbytes.BLOCK_BYTES) -> Iterator[tupl
     for row, data, at in textbytes.blocks(texts, limit):
         data = textbytes.LOWER[data]
         starts, ends, text = textbytes.words(data, at, WORD_ENDS)
-        breaks = np.concatenate([[0], np.cumsum(PIECE_ENDS[data])])
+        piece = np.searchsorted(np.flatnonzero(PIECE_ENDS[data]), starts)
         follows = np.zeros(len(starts), bool)
-        follows[:-1] = (text[1:] == text[:-1]) & (breaks[starts[1:]] == breaks[starts[:-1]])
+        follows[:-1] = (text[1:] == text[:-1]) & (piece[1:] == piece[:-1])
         yield row, data, starts, ends, text, follows
 
 
 def _phrases(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, follows: np.ndarray, language: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """By length, the first words of all phrases and the phrases' hashes. ``language`` is a hash per word."""
     at = np.arange(len(starts))
-    hashes = textbytes.mixed(textbytes.substring_hashes(textbytes.prefix_sums(data), starts, ends) + language)
+    hashes = textbytes.mixed(textbytes.word_hashes(data, starts, ends) + language)
     yield at, hashes
     for _ in range(1, LONGEST):
         # A phrase is the one that starts here, and the equally long one that starts a word later.
@@ -78,6 +80,10 @@ def _phrases(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, follows: np
         yield at, hashes
 
 
+def _in_parts(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    return (rows.slice(first, HANDED_ON) for first in range(0, len(rows), HANDED_ON))
+
+
 def _has(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     place = hashes & np.uint64(len(bits) * 64 - 1)
     return (bits[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1) == 1
@@ -97,8 +103,12 @@ def scan_shard(shard: DataFrame, frequent, before, first_cycle: bool) -> DataFra
     whose parts are in ``frequent`` now but were not in ``before``, when the shard was last scanned."""
 
     def counted_rows(held: list[np.ndarray]) -> pa.RecordBatch:
-        found, n = np.unique(np.concatenate(held), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], names=["phrase", "n"])
+        found = np.concatenate(held)
+        held.clear()
+        found.sort()
+        first = np.flatnonzero(np.append(True, found[1:] != found[:-1])[: len(found)])
+        n = np.diff(first, append=len(found))
+        return pa.RecordBatch.from_arrays([pa.array(found[first].view(np.int64)), pa.array(n)], names=["phrase", "n"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         now, then = frequent.value, before.value
@@ -118,12 +128,11 @@ def scan_shard(shard: DataFrame, frequent, before, first_cycle: bool) -> DataFra
                         due.append(hashes[able & ~done])
                     active, counted, shorter = _has(now, hashes), _has(then, hashes), at
                 if sum(map(len, due)) >= COUNTED_TOGETHER:
-                    yield counted_rows(due)
-                    due = []
+                    yield from _in_parts(counted_rows(due))
         if due:
-            yield counted_rows(due)
+            yield from _in_parts(counted_rows(due))
 
-    return shard.mapInArrow(run, COUNTS)
+    return shard.mapInArrow(tidy(run), COUNTS)
 
 
 def frequent_phrases(docs: DataFrame, least: int, shards: int, size: int = FREQUENT_BITS) -> np.ndarray:
@@ -150,6 +159,8 @@ def frequent_phrases(docs: DataFrame, least: int, shards: int, size: int = FREQU
         bits = bits.copy()
         bits[words.column("at").to_numpy()] |= words.column("bits").to_numpy().view(np.uint64)
         quiet = quiet + 1 if (bits == known[-1].value).all() else 0
+        if known[0] is not known[1]:
+            known[0].unpersist()
         known = [*known[1:], spark.sparkContext.broadcast(bits) if not quiet else known[-1]]
         # A phrase that has not reached the threshold goes on until its cycle is complete.
         waiting = found.where((F.col("n") < least) & (F.col("since") > step + 1 - shards))
@@ -187,9 +198,9 @@ def count_phrases(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
                     table = table.group_by(table.column_names, use_threads=False).aggregate([([], "count_all")])
                     spelled = [words.dictionary.take(pa.array(table.column(f"word{k}").to_numpy())) for k in range(n_words)]
                     phrase = pc.binary_join_element_wise(*spelled, pa.scalar(" ", pa.large_string()))
-                    yield counted_rows(named.dictionary.take(pa.array(table.column("lang").to_numpy())), phrase, n_words, table.column("count_all").to_numpy())
+                    yield from _in_parts(counted_rows(named.dictionary.take(pa.array(table.column("lang").to_numpy())), phrase, n_words, table.column("count_all").to_numpy()))
 
-    return docs.mapInArrow(run, NAMED).groupBy("lang", "phrase", "n_words").agg(F.sum("n").alias("n"))
+    return docs.mapInArrow(tidy(run), NAMED).groupBy("lang", "phrase", "n_words").agg(F.sum("n").alias("n"))
 
 
 def score_phrases(counts: DataFrame, least: int, absorbed: int) -> DataFrame:

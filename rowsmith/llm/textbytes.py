@@ -92,6 +92,19 @@ def substring_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) ->
     return mixed((sums[ends] - sums[starts]) * _power(_INVERSE, len(sums))[starts])
 
 
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """``substring_hashes`` of words in the order of ``data``. Sums are kept for one block of it at a time."""
+    hashes = np.zeros(len(starts), np.uint64)
+    first = 0
+    while first < len(starts):
+        begin = starts[first]
+        last = max(first + 1, int(np.searchsorted(ends, begin + BLOCK_BYTES, "right")))
+        sums = prefix_sums(data[begin : ends[last - 1]])
+        hashes[first:last] = substring_hashes(sums, starts[first:last] - begin, ends[first:last] - begin)
+        first = last
+    return hashes
+
+
 def window_hashes(sums: np.ndarray, length: int) -> np.ndarray:
     """The hash of every substring of ``length`` bytes."""
     n = len(sums) - length

@@ -43,6 +43,8 @@ from rowsmith.sources import ParquetTables
 MATCH_BYTES = 100
 # Fragments ordered at once in a task.
 ORDER_ROWS = 1 << 15
+# Fragments put into columns at once.
+PLACED_ROWS = 1 << 11
 # Windows around a frequent anchor are dealt into several fragments by their distance from it. Each has
 # the bytes that all its windows cover for a key, so that unrelated surroundings do not meet. Pairs are
 # (least occurrences, windows in a fragment); a fragment of one window meets equal strings only.
@@ -222,7 +224,11 @@ def repeated_windows(group: np.ndarray, rank: np.ndarray, before: np.ndarray, te
     at = np.concatenate([[0], np.cumsum(sizes)])
     data = np.frombuffer(b"".join(texts.to_pylist()), np.uint8)
     symbols = np.zeros((width, n), np.uint8)
-    symbols[np.arange(at[-1]) - np.repeat(at[:-1] - start, sizes), np.repeat(np.arange(n), sizes)] = data
+    # Some fragments at a time: their bytes' places take many times the room of the bytes.
+    for i in range(0, n, PLACED_ROWS):
+        some = slice(i, min(i + PLACED_ROWS, n))
+        places = np.arange(at[some.start], at[some.stop]) - np.repeat(at[some] - start[some], sizes[some])
+        symbols[places, np.repeat(np.arange(some.start, some.stop), sizes[some])] = data[at[some.start] : at[some.stop]]
     repeats = np.zeros((n, columns), bool)
     with tempfile.TemporaryFile() as file:
         file.write(symbols[::-1].tobytes())

@@ -114,3 +114,13 @@ def test_pairs_with_nulls_loops_and_repeats(spark):
     got = {r.node: r.component for r in components_of_pairs(spark.createDataFrame(pairs, "a long, b long")).collect()}
     assert got == {3: 3, 4: 4, 5: 4, 7: 4}
     assert components_of_pairs(spark.createDataFrame([], "a long, b long")).count() == 0
+
+
+def test_later_rounds_generate_no_new_code(spark):
+    edges = spark.range(100).selectExpr("id as a", "id + 1 as b")
+    compiled = spark._jvm.org.apache.spark.metrics.source.CodegenMetrics.METRIC_COMPILATION_TIME()
+    components.follow_best(edges, 0).write.format("noop").mode("overwrite").save()
+    before = compiled.getCount()
+    for round_no in (1, 2):
+        components.follow_best(edges, round_no).write.format("noop").mode("overwrite").save()
+    assert compiled.getCount() == before

job_service_history: shuffle each sighting once

Symptom: The job shuffled every sighting of a service id several times: for the row before it, for the last row of each hour, for the join of both, and to number the versions.
Evidence: On the small input (470,011 rows read) it wrote and read 29 MB of shuffle. Most ids have one sighting an hour, so the step that spreads an id over its hours saved nothing and copied nearly all rows.
Fix: with_previous now compares the rows of an id in one window, whose order the numbering of versions reuses. Only ids that may have more than 200,000 rows are still spread over their hours. They are found by a count over a fixed number of key hashes.
Effect: at 1 GB of input CPU 666 -> 414 s, shuffle 3.19 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 0.83 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 302 -> 235 MB; at 6 GB of input CPU 2908 -> 1524 s, shuffle 19.70 -> 3.84 GB, spill 0.00 -> 0.00 GB, read 5.99 -> 5.06 GB, longest task 23 -> 15 s, peak JVM execution memory of a task 403 -> 302 MB; with hot keys, at 1 GB of input CPU 649 -> 428 s, shuffle 3.19 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 0.83 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 302 -> 235 MB.

@@ -6,15 +6,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from rowsmith.operators.crowding import crowded
+
 
 def with_previous(df: DataFrame, key: str, part: Column, order: list[str], values: list[str]) -> DataFrame:
     """``df`` with ``previous``: the ``values`` of the row before, as a struct; null for a key's first row.
 
     Rows with the same ``key``, which may not be null, follow each other in ``order`` (ascending, nulls
     first). ``part`` is an integer that never falls along that order, such as a day number; null counts as lowest.
-    Only the rows of one part are sorted in one task, so a key with very many rows is spread over its parts. The last
-    row of each part, one row per key and part, is then carried over to the next.
+    The rows of a key are sorted in one task, and without crowded keys the result stays dealt out by ``key`` and sorted, so
+    a window over the same order needs no further shuffle. A crowded key is spread over its parts.
     """
+    known, many = df.where(F.col(key).isNotNull()), crowded(df, key)
+    rows = Window.partitionBy(key).orderBy(*order)
+    # Each value by itself: a struct of them would be shuffled along with the columns it is made of.
+    before = F.when(F.lag(F.lit(True)).over(rows), F.struct(*[F.lag(v).over(rows).alias(v) for v in values]))
+    return known.where(~many).withColumn("previous", before).union(_previous_by_part(known.where(many), key, part, order, values))
+
+
+def _previous_by_part(df: DataFrame, key: str, part: Column, order: list[str], values: list[str]) -> DataFrame:
+    """``with_previous`` where only the rows of one part are sorted in one task. The last row of each part, one row
+    per key and part, is then carried over to the next."""
     parted = df.withColumn("part", F.coalesce(part.cast("long"), F.lit(-(1 << 63))))
     row = F.struct(*values)
     inside = Window.partitionBy(key, "part").orderBy(*order)

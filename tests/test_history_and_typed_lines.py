@@ -10,6 +10,7 @@ from helpers import LINES, plan
 from pyspark.sql import functions as F
 
 from rowsmith.functions.text import split_quoted_fields, well_quoted
+from rowsmith.operators import crowding
 from rowsmith.operators.sequences import with_previous
 from rowsmith.plans import history, typed_lines
 
@@ -25,9 +26,11 @@ def naive(time):
     return time and time.astimezone(UTC).replace(tzinfo=None)
 
 
-def test_previous_row_across_parts(spark):
+@pytest.mark.parametrize("most", [1000, 150, 1])
+def test_previous_row_of_crowded_and_other_keys(spark, monkeypatch, most):
+    monkeypatch.setattr(crowding, "MOST_ROWS", most)
     pick = random.Random(2)
-    rows = [(pick.choice("aab"), pick.choice([None, *range(40)]), i) for i in range(300)]
+    rows = [(pick.choice(["a", "a", "a", "b", None]), pick.choice([None, *range(40)]), i) for i in range(300)]
     df = spark.createDataFrame(rows, "key string, at int, n int")
     got = {(r.key, r.n): r.previous and r.previous.n for r in with_previous(df, "key", F.floor(F.col("at") / 7), ["at", "n"], ["n"]).collect()}
     want = {}
@@ -37,6 +40,12 @@ def test_previous_row_across_parts(spark):
     assert got == want
 
 
+def test_history_shuffles_each_sighting_once(spark):
+    records = spark.createDataFrame([("01-02-2026", "v1", "Voice", "b1")], RECORDS)
+    lines = spark.createDataFrame([("f", 1, "v1,Voice,b1", at(2))], LINES)
+    assert plan(history.service_versions(records, lines)).count("Exchange") == 1
+
+
 def test_service_history(spark, scratch):
     records = spark.createDataFrame([
         ("01-02-2026", "v1", "Voice", "b1"), ("01-02-2026", "v1", "Voice", "b1"), ("soon", "v1", "Data", "b0"),

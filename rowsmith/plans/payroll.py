job_team_budget: deal out players and phone directory once

Symptom: Players were shuffled three times, by all their fields, by phone and category, and by phone. The phone directory was shuffled with the least and the greatest city and team of each phone, so most texts went twice.
Evidence: On the small input the job wrote and read 40 MB of shuffle.
Fix: Both tables are dealt out by phone once, and every step up to the join works on that. Phones that may have more than 200,000 rows keep the former plan, which spreads their players over all tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 712 -> 606 s, shuffle 3.75 -> 2.28 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.95 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 839 -> 1011 MB; at 6 GB of input CPU 3307 -> 2730 s, shuffle 22.80 -> 13.49 GB, spill 0.00 -> 0.00 GB, read 4.04 -> 5.69 GB, longest task 28 -> 14 s, peak JVM execution memory of a task 906 -> 1111 MB; with hot keys, at 1 GB of input CPU 742 -> 678 s, shuffle 3.71 -> 2.26 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.95 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 839 -> 1011 MB.

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowsmith.functions.values import lenient_amount, normalize_name
+from rowsmith.operators.crowding import crowded
 from rowsmith.operators.sizing import broadcast_if_small
 from rowsmith.session import new_work_dir
 from rowsmith.sinks import create_parquet_table
@@ -56,20 +57,29 @@ def write_pay_sheet(sheet: DataFrame, table: str, held_back_table: str, location
     return spark.read.table(table).withColumn("complete", F.lit(True)).union(held_back)
 
 
-def team_budget(players: DataFrame, player_teams: DataFrame, payment_categories: DataFrame) -> DataFrame:
-    """Players, players without a known payment, and payments owed, by team, by city and in total.
-
-    ``level`` tells a subtotal from a group without a known city or team. Players are counted per phone and
-    category before any join, so neither a shared phone nor a large category is gathered in one task. No players
-    give no rows.
-    """
+def _owed_by_place(players: DataFrame, player_teams: DataFrame, payments: DataFrame) -> DataFrame:
+    """One row per phone with its players, those without a known payment, what they are owed, and the city and team."""
     counted = players.select(*PLAYER).distinct().groupBy("phone", "category").agg(F.count(F.lit(1)).alias("n"))
-    priced = counted.join(agreed_payments(payment_categories), "category", "left")
+    priced = counted.join(payments, "category", "left")
     per_phone = priced.groupBy("phone").agg(
         F.sum("n").alias("n"), F.sum(F.when(F.col("payment").isNull(), F.col("n")).otherwise(0)).alias("unpriced"), F.sum(F.col("payment") * F.col("n")).cast("decimal(22,2)").alias("owed"),
     )
+    return per_phone.join(agreed_places(player_teams), "phone", "left")
+
+
+def team_budget(players: DataFrame, player_teams: DataFrame, payment_categories: DataFrame) -> DataFrame:
+    """Players, players without a known payment, and payments owed, by team, by city and in total.
+
+    ``level`` tells a subtotal from a group without a known city or team. Both large tables are dealt out by phone once,
+    for every step up to the join. Rows of crowded phones are not: their players are counted per phone and category
+    before any join, so neither a shared phone nor a large category is gathered in one task. No players give no rows.
+    """
+    payments = agreed_payments(payment_categories)
+    many = crowded(players.select("phone").union(player_teams.select("phone")), "phone")
+    few = _owed_by_place(players.where(~many).repartition("phone"), player_teams.where(~many).repartition("phone"), payments)
+    placed = few.union(_owed_by_place(players.where(many), player_teams.where(many), payments))
     level = F.element_at(F.array(F.lit("team"), F.lit("city"), F.lit("all")), F.bit_count(F.grouping_id()) + 1)
-    return per_phone.join(agreed_places(player_teams), "phone", "left").rollup("city", "team").agg(
+    return placed.rollup("city", "team").agg(
         level.alias("level"), F.sum("n").alias("players"), F.sum("unpriced").alias("unpriced"), F.coalesce(F.sum("owed"), F.lit(0)).cast("decimal(22,2)").alias("budget"),
     ).select("level", "city", "team", "players", "unpriced", "budget")
 

@@ -6,9 +6,10 @@ import datetime as dt
 import random
 from decimal import Decimal
 
-from helpers import LINES, PLAYER, RATE_CARD, TEAM, bag
+from helpers import LINES, PLAYER, RATE_CARD, TEAM, bag, plan
 from pyspark.sql import functions as F
 
+from rowsmith.operators import crowding
 from rowsmith.operators.sequences import with_position
 from rowsmith.plans import billing, payroll, preflight
 from rowsmith.sinks import create_parquet_table
@@ -47,6 +48,20 @@ def test_budget_levels_have_the_same_totals(spark):
     assert {(r.city, r.team) for r in budget if r.level == "team"} == {("Rome", "x"), ("Rome", None), (None, "x"), (None, None)}
 
 
+def test_budget_of_crowded_and_other_phones(spark, monkeypatch):
+    people = [(f"p{i}", None, "1" if i % 3 else str(i % 7), "AD"[i % 2]) for i in range(90)]
+    players = spark.createDataFrame([*people, *people[:20], (None, None, None, "A"), ("p", "1", "9", None)], PLAYER)
+    tables = players, spark.createDataFrame([*TEAMS, *[("5", "Bern", "z")] * 30, (None, "Rome", "x")], TEAM), spark.createDataFrame(RATES, RATE_CARD)
+    budget = payroll.team_budget(*tables)
+    # One shuffle for each large table, and one each for the rates and the totals.
+    assert plan(budget).count("Exchange hashpartitioning") == 4
+    want = bag(budget)
+    assert {k[3] for k in want if k[0] == "all"} == {92}
+    for most in (20, 0):
+        monkeypatch.setattr(crowding, "MOST_ROWS", most)
+        assert bag(payroll.team_budget(*tables)) == want
+
+
 def test_roster_cleanup_merges_nothing_the_second_time(spark):
     players = spark.createDataFrame([("Ann  Lee", "1", "1", "A"), (" ann lee", "1", "1", "A"), ("Ann Lee", "1", None, "A"), (None, "1", "1", "A"), (None, "1", "1", "A"), ("", "1", "1", "A")], PLAYER)
     clean = payroll.cleaned_roster(players)
